@@ -8,6 +8,7 @@ stays a second row, exactly as it arrived.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.schemas import ENTITIES
 from wardflow.sources.tables import conform_to_schema
@@ -15,11 +16,23 @@ from wardflow.sources.tables import conform_to_schema
 # Columns a change feed adds to each row; never stored in analytics tables.
 CHANGE_METADATA = ("action", "is_update", "row_id")
 
+# Hidden lineage column kept in analytics files (not in the declared layout),
+# so published rows can be reconciled with the file they came from.
+LINEAGE = "_src_file"
 
-def publish(entity: str, harmonized: DataFrame, strict: bool = False) -> DataFrame:
-    """Rows of the entity's analytics table, in the declared column order."""
+
+def publish(entity: str, harmonized: DataFrame, strict: bool = False, lineage: bool = False) -> DataFrame:
+    """Rows of the entity's analytics table, in the declared column order.
+
+    With ``lineage`` the source file name follows as ``_src_file``; readers
+    that apply the declared layout never see it.
+    """
     spec = ENTITIES[entity]
-    return conform_to_schema(harmonized, spec.typed, strict=strict, table=spec.analytics_table)
+    rows = harmonized.drop(*CHANGE_METADATA)
+    if lineage:
+        rows = rows.withColumn(LINEAGE, F.col("src_file"))
+    return conform_to_schema(rows, spec.typed, strict=strict, table=spec.analytics_table,
+                             keep=(LINEAGE,) if lineage else ())
 
 
 def load_dim_patients(harmonized: DataFrame) -> DataFrame:
