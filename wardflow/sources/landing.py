@@ -63,8 +63,27 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.when(at > 0, F.substr(file_path, at + F.lit(len(prefix)))).otherwise(file_path)
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_DEFAULT = "10000"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Settings the landing reads rely on.
+
+    CSV column pruning is turned off so that a ragged line fails its load
+    even when a query reads only some columns.  A landing zone has one
+    folder per delivery day, and Spark lists folders in parallel with one
+    task per folder; unless the session chose its own value, listing uses
+    at most twice the default parallelism.
+    """
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+    if spark.conf.get(LISTING_PARALLELISM, LISTING_DEFAULT) == LISTING_DEFAULT:
+        spark.conf.set(LISTING_PARALLELISM, str(2 * spark.sparkContext.defaultParallelism))
+
+
 def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, **options: str) -> DataFrame:
     """Batch read of CSV files with the landing dialect and a declared schema."""
+    prepare_session(spark)
     opts = {**LANDING_OPTIONS, **options}
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.schema(schema).options(**opts).csv(paths)
@@ -125,6 +144,7 @@ def landing_scan(spark: SparkSession, root: str, entity: str) -> DataFrame:
 def landing_stream(spark: SparkSession, root: str, entity: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed files of an entity as a stream of raw rows with their load columns."""
     spec = ENTITIES[entity]
+    prepare_session(spark)
     reader = spark.readStream.schema(spec.raw_struct()).options(**LANDING_OPTIONS, **STREAM_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -137,6 +157,7 @@ def landing_manifest(spark: SparkSession, root: str, entities: Sequence[str] | N
     Only the file listing is read; file contents are not loaded.
     """
     base = f"{root.rstrip('/')}/landing"
+    prepare_session(spark)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
