@@ -31,7 +31,7 @@ def publish_entity(spark: SparkSession, data_dir: str, entity: str) -> DataFrame
     """Cleans and publishes one entity, writing its analytics table."""
     home = Lakehouse(work_dir(spark, f"publish-{entity}"))
     path = home.path("analytics", entity)
-    publish(entity, harmonize(entity, raw(spark, data_dir, entity))).write.parquet(path)
+    publish(entity, harmonize(entity, raw(spark, data_dir, entity)), enforce_widths=False).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -23,4 +23,4 @@ def harmonized(spark: SparkSession, data_dir: str, entity: str, strict: bool = F
 
 def analytics(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """The entity's analytics table: cleaned rows without load columns."""
-    return publish(entity, harmonized(spark, data_dir, entity))
+    return publish(entity, harmonized(spark, data_dir, entity), enforce_widths=False)

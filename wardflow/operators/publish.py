@@ -7,6 +7,8 @@ stays a second row, exactly as it arrived.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,21 @@ CHANGE_METADATA = ("action", "is_update", "row_id")
 LINEAGE = "_src_file"
 
 
-def publish(entity: str, harmonized: DataFrame, strict: bool = False, lineage: bool = False) -> DataFrame:
+def publish(entity: str, harmonized: DataFrame, strict: bool = False, lineage: bool = False,
+            enforce_widths: bool = True) -> DataFrame:
     """Rows of the entity's analytics table, in the declared column order.
 
     With ``lineage`` the source file name follows as ``_src_file``; readers
-    that apply the declared layout never see it.
+    that apply the declared layout never see it.  ``enforce_widths=False``
+    skips the width rule for rows the cleaning rule has just produced in the
+    same plan, which already satisfy the (identical) harmonized widths.
     """
     spec = ENTITIES[entity]
     rows = harmonized.drop(*CHANGE_METADATA)
     if lineage:
         rows = rows.withColumn(LINEAGE, F.col("src_file"))
-    return conform_to_schema(rows, spec.typed, strict=strict, table=spec.analytics_table,
+    layout = spec.typed if enforce_widths else [replace(c, width=None) for c in spec.typed]
+    return conform_to_schema(rows, layout, strict=strict, table=spec.analytics_table,
                              keep=(LINEAGE,) if lineage else ())
 
 
