@@ -1,9 +1,9 @@
 """Exact order statistics and bounded-error sketches, all distributed.
 
-``exact_median_by`` never gathers a group's values into one array: it
-counts each distinct value per group (partially aggregated before the
-shuffle), then reads the middle ranks off cumulative counts.  A window per
-group runs over distinct values only and spills to disk like any sort.
+``exact_median_by`` never gathers a group's values into one array or one
+task: it counts each distinct value per group (partially aggregated before
+the shuffle), computes cumulative counts as a distributed prefix sum over
+range-partitioned slices, and reads the middle ranks off them.
 The sketches use Spark's HyperLogLog++ and Greenwald-Khanna aggregates,
 whose memory per group is fixed by the requested accuracy.
 """
@@ -15,6 +15,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.session import shared_dir
+
+
+def ranked_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Distinct (keys, value) with their count ``_c`` and cumulative count ``_cum`` in value order within keys.
+
+    The counts are range-partitioned on (keys, value) and checkpointed, so
+    each partition is a fixed, contiguous slice of a group's sorted values;
+    a running sum runs inside each slice and per-slice totals (one row per
+    slice and group) supply the offsets.  No task holds more than one slice.
+    """
+    keys = list(keys)
+    spark = df.sparkSession
+    shared_dir(spark)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(slices, *keys, value).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_sc"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = [(k, f"_key{i}") for i, k in enumerate(keys)] + [("_slice", "_key_slice")]
+    offsets = totals.select(
+        *[F.col(k).alias(alias) for k, alias in pairs],
+        F.coalesce(F.sum("_sc").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_sc").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    cond = None
+    for k, alias in pairs:
+        test = ranged[k].eqNullSafe(offsets[alias])
+        cond = test if cond is None else cond & test
+    joined = ranged.join(offsets, cond, "inner").select(*keys, value, "_c", "_slice", "_offset", "_n")
+    within = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn("_cum", F.col("_offset") + F.sum("_c").over(within))
+
 
 def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
     """Median of the non-null values per group: the middle value, or the mean of the two middle values.
@@ -23,10 +56,7 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str =
     ``n`` (the number of non-null values).  Groups without values are absent.
     """
     keys = list(keys)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(whole))
+    ranked = ranked_counts(df, keys, value)
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     start = F.col("_cum") - F.col("_c")
@@ -34,7 +64,7 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str =
     def holds(rank):
         return (start < rank) & (rank <= F.col("_cum"))
 
-    picked = ranked.groupBy(*keys).agg(
+    picked = ranked.where(holds(lo) | holds(hi)).groupBy(*keys).agg(
         F.max(F.when(holds(lo), F.col(value))).alias("_lo"),
         F.max(F.when(holds(hi), F.col(value))).alias("_hi"),
         F.max("_n").alias("n"),
