@@ -24,6 +24,8 @@ CASES = [
     (analytics.doctor_scorecard, analytics.DOCTOR_SCORECARD_SQL),
     (analytics.registration_cohort_retention, analytics.REGISTRATION_COHORT_RETENTION_SQL),
     (analytics.billed_amount_outliers, analytics.BILLED_AMOUNT_OUTLIERS_SQL),
+    (analytics.branch_monthly_load, analytics.BRANCH_MONTHLY_LOAD_SQL),
+    (analytics.insurance_provider_mix, analytics.INSURANCE_PROVIDER_MIX_SQL),
     (quality.schema_conformance_report, quality.SCHEMA_CONFORMANCE_REPORT_SQL),
     (quality.unparseable_values_report, quality.UNPARSEABLE_VALUES_REPORT_SQL),
     (quality.duplicate_ids_report, quality.DUPLICATE_IDS_REPORT_SQL),

@@ -360,3 +360,31 @@ SELECT DISTINCT dev.bill_id, dev.treatment_id, dev.treatment_type, dev.amount, C
 FROM dev JOIN mad ON mad.treatment_type IS NOT DISTINCT FROM dev.treatment_type
 WHERE mad.mad > 0 AND dev.d > 5 * mad.mad
 """
+
+
+def branch_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointments, completed visits and distinct patients per hospital branch and month."""
+    return plans.branch_monthly_load(harmonized(spark, data_dir, "doctors"), harmonized(spark, data_dir, "appointments"))
+
+
+def insurance_provider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills, billed amount and billed patients per insurance provider."""
+    return plans.insurance_provider_mix(harmonized(spark, data_dir, "patients"), harmonized(spark, data_dir, "billing"))
+
+
+BRANCH_MONTHLY_LOAD_SQL = WITH_CURRENT + """
+SELECT coalesce(d.hospital_branch, 'unknown') AS hospital_branch,
+       make_date(year(a.appointment_date), month(a.appointment_date), 1) AS month,
+       count(*) AS appointments, count(*) FILTER (WHERE lower(trim(a.status)) = 'completed') AS completed,
+       count(DISTINCT a.patient_id) AS patients
+FROM h_appointments a LEFT JOIN cur_doctors d ON d.doctor_id = a.doctor_id
+WHERE a.appointment_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+INSURANCE_PROVIDER_MIX_SQL = WITH_CURRENT + """
+SELECT coalesce(p.insurance_provider, 'unknown') AS insurance_provider, count(*) AS bills,
+       CAST(sum(b.amount) AS DECIMAL(20,2)) AS billed_amount, count(DISTINCT b.patient_id) AS patients
+FROM h_billing b LEFT JOIN cur_patients p ON p.patient_id = b.patient_id
+GROUP BY 1
+"""

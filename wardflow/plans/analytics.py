@@ -327,3 +327,37 @@ def billed_amount_outliers(pairs: DataFrame, factor: float = 5.0) -> DataFrame:
         F.col("mad").cast("double").alias("mad"),
         (F.col("_dev") / F.col("mad")).cast("double").alias("deviation_ratio"),
     ).distinct()
+
+
+def branch_monthly_load(h_doctors: DataFrame, h_appointments: DataFrame) -> DataFrame:
+    """Appointments, completed visits and distinct patients per hospital branch and month.
+
+    Each appointment counts at the branch of its doctor's current version;
+    appointments of unknown doctors or doctors without a branch count under
+    ``unknown``.  Rows with a null appointment date are left out.
+    """
+    visits = h_appointments.where(F.col("appointment_date").isNotNull())
+    per_doctor = visits.groupBy("doctor_id", month_of("appointment_date").alias("month"), "patient_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(is_completed(), 1)).alias("_done"))
+    branch = current_doctors(h_doctors).select("doctor_id", "hospital_branch")
+    joined = per_doctor.join(branch, "doctor_id", "left")
+    label = F.coalesce(F.col("hospital_branch"), F.lit("unknown")).alias("hospital_branch")
+    return joined.groupBy(label, "month").agg(
+        F.sum("_n").cast("bigint").alias("appointments"), F.sum("_done").cast("bigint").alias("completed"),
+        F.count_distinct("patient_id").alias("patients"))
+
+
+def insurance_provider_mix(h_patients: DataFrame, h_billing: DataFrame) -> DataFrame:
+    """Bills, billed amount and distinct patients per insurance provider of the billed patient.
+
+    The provider is that of the patient's current version; bills of unknown
+    patients or patients without a provider count under ``unknown``.
+    """
+    per_patient = h_billing.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("_bills"), F.sum("amount").alias("_amount"))
+    provider = current_patients(h_patients).select("patient_id", "insurance_provider")
+    joined = per_patient.join(provider, "patient_id", "left")
+    label = F.coalesce(F.col("insurance_provider"), F.lit("unknown")).alias("insurance_provider")
+    return joined.groupBy(label).agg(
+        F.sum("_bills").cast("bigint").alias("bills"), exact_sum("_amount").alias("billed_amount"),
+        F.count("patient_id").alias("patients"))
