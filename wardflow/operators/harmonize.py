@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import cleaning as c
+from wardflow.operators.projection import project
 from wardflow.schemas import APPOINTMENTS, BILLING, DOCTORS, ENTITIES, LOAD_COLUMNS, PATIENTS, TREATMENTS, Entity
 from wardflow.sources.tables import conform_to_schema
 
@@ -84,7 +85,7 @@ RULES: dict[str, Callable[[bool], dict[str, Column]]] = {
 
 def apply_rules(raw: DataFrame, spec: Entity, strict: bool = False) -> DataFrame:
     """Applies an entity's column rules and holds the rows to its typed layout."""
-    cleaned = raw.withColumns(RULES[spec.name](strict))
+    cleaned = project(raw, RULES[spec.name](strict))
     return conform_to_schema(cleaned, spec.typed, strict=strict, keep=LOAD_COLUMNS, table=spec.name)
 
 

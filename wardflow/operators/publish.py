@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.projection import exclude_columns
 from wardflow.schemas import ENTITIES
 from wardflow.sources.tables import conform_to_schema
 
@@ -33,7 +34,7 @@ def publish(entity: str, harmonized: DataFrame, strict: bool = False, lineage: b
     same plan, which already satisfy the (identical) harmonized widths.
     """
     spec = ENTITIES[entity]
-    rows = harmonized.drop(*CHANGE_METADATA)
+    rows = exclude_columns(harmonized, CHANGE_METADATA)
     if lineage:
         rows = rows.withColumn(LINEAGE, F.col("src_file"))
     layout = spec.typed if enforce_widths else [replace(c, width=None) for c in spec.typed]
