@@ -10,6 +10,7 @@ exceed a declared width, into errors when a load runs in strict mode.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -157,6 +158,14 @@ def utc_date(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
+def utc_instant(text: str) -> Column:
+    """The instant a ``yyyy-mm-dd[ hh:mm:ss]`` text names in UTC, whatever the session time zone."""
+    moment = dt.datetime.fromisoformat(text)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(moment.timestamp() * 1_000_000)))
+
+
 def shape_of(c: ColumnOrName) -> Column:
     """Writing shape of a value: digits become 9, letters become a, other characters stay."""
     return F.regexp_replace(F.regexp_replace(_col(c), r"[0-9]", "9"), r"\p{L}", "a")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardflow.functions.cleaning import utc_instant
+
 # Identity of a raw row across layers: its file, its line and its arrival.
 ROW_IDENTITY = ("src_file", "src_line", "landed_at")
 
@@ -37,8 +39,8 @@ def change_metadata(feed: DataFrame) -> DataFrame:
 
 
 def rows_since(table: DataFrame, position: Column | str) -> DataFrame:
-    """Rows that arrived at or after a position in arrival time (``landed_at``)."""
-    pos = F.lit(position).cast("timestamp") if isinstance(position, str) else position
+    """Rows that arrived at or after a position in arrival time (``landed_at``); text positions are UTC."""
+    pos = utc_instant(position) if isinstance(position, str) else position
     return table.where(F.col("landed_at") >= pos)
 
 
