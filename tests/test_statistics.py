@@ -7,13 +7,17 @@ from decimal import Decimal
 from wardflow.operators.statistics import exact_median_by
 
 
-def test_exact_median_with_hot_and_null_groups(spark):
+import pytest
+
+
+@pytest.mark.parametrize("single_task_values", [10, 2_000_000], ids=["sliced", "one-task"])
+def test_exact_median_with_hot_and_null_groups(spark, single_task_values):
     rnd = random.Random(7)
     rows = [("hot", Decimal(rnd.randint(0, 5000)) / 100) for _ in range(4001)]
     rows += [("even", Decimal(v)) for v in (1, 2, 3, 10)]
     rows += [(None, Decimal("2.50")), (None, Decimal("3.75")), ("empty", None)]
     df = spark.createDataFrame(rows, "k string, v decimal(10,2)")
-    got = {r.k: (r.median, r.n) for r in exact_median_by(df, ["k"], "v").collect()}
+    got = {r.k: (r.median, r.n) for r in exact_median_by(df, ["k"], "v", single_task_values=single_task_values).collect()}
     groups = {}
     for k, v in rows:
         if v is not None:

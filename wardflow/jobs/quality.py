@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.jobs.inputs import harmonized, raw
 from wardflow.jobs.reference_sql import RULES_SQL, WITH_ANALYTICS
 from wardflow.operators import quality, versions
 from wardflow.operators.aggregates import value_counts
-from wardflow.operators.harmonize import harmonize
 from wardflow.plans.analytics import DOCTOR_ATTRIBUTES, PATIENT_ATTRIBUTES
 from wardflow.plans.layers import Lakehouse
 from wardflow.schemas import APPOINTMENTS, ENTITIES, REFERENCES
@@ -61,15 +61,26 @@ def distinct_spellings(spark: SparkSession, data_dir: str, table: str = "billing
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits each raw entity into rows that load cleanly and a quarantine of failing rows.
 
-    Passing rows are cleaned (strict mode, which they satisfy) and written to
-    the harmonized layer; failing rows, with the first failing column, to a
-    quarantine table.  Returns the quarantine table.
+    Each raw row is cleaned once per pass, and the cleaned value is reused by
+    the conversion and width tests; one pass writes failing rows with their
+    first failing column to a quarantine table (a small, filtered output),
+    the other writes passing rows to the harmonized layer.  Rows of
+    both parts are counted per entity into ``quarantine_counts``.  Returns
+    the quarantine table.
     """
     home = Lakehouse(work_dir(spark, "validate"))
     for entity in ENTITIES:
-        passing, quarantined = quality.split_valid(raw(spark, data_dir, entity), entity)
-        quarantined.write.mode("overwrite").parquet(f"{home.root}/quarantine/{entity}")
-        harmonize(entity, passing, strict=True).write.mode("overwrite").parquet(home.path("harmonized", entity))
+        tagged = quality.tag_failures(raw(spark, data_dir, entity), entity)
+        quality.quarantine_rows(tagged, entity).write.mode("overwrite").parquet(f"{home.root}/quarantine/{entity}")
+        quality.passing_rows(tagged, entity).write.mode("overwrite").parquet(home.path("harmonized", entity))
+    counts = None
+    for entity in ENTITIES:
+        part = spark.read.parquet(home.path("harmonized", entity)).agg(F.count(F.lit(1)).alias("passed")).select(
+            F.lit(entity).alias("entity"), "passed",
+            spark.read.parquet(f"{home.root}/quarantine/{entity}").agg(F.count(F.lit(1))).scalar().alias(
+                "quarantined"))
+        counts = part if counts is None else counts.unionByName(part)
+    counts.write.mode("overwrite").parquet(f"{home.root}/quarantine_counts")
     return spark.read.parquet(*[f"{home.root}/quarantine/{e}" for e in ENTITIES])
 
 

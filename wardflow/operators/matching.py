@@ -43,6 +43,9 @@ def near_duplicates(people: DataFrame, id_col: str, block: str, name: str, max_d
     """Pairs of distinct ids (a < b) in the same block whose names are within ``max_distance`` edits."""
     rows = people.where(F.col(id_col).isNotNull() & F.col(block).isNotNull() & F.col(name).isNotNull()).select(
         id_col, block, name).distinct()
+    # Only blocks holding two or more ids can produce a pair; the others are dropped before expanding.
+    shared = rows.groupBy(block).agg(F.count_distinct(id_col).alias("_ids")).where(F.col("_ids") >= 2)
+    rows = rows.join(shared.select(block), block, "left_semi")
     variants = rows.select(id_col, block, name, F.explode(deletion_variants(F.col(name), max_distance)).alias("_var"))
     a = variants.select(F.col(id_col).alias("_a"), block, F.col(name).alias("_na"), "_var")
     b = variants.select(F.col(id_col).alias("_b"), block, F.col(name).alias("_nb"), "_var")

@@ -74,34 +74,52 @@ def unparseable_values(raw_tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def failing_column(entity: str) -> Column:
-    """Name of the first column, in table order, whose value would fail the typed load (null if none)."""
+def tag_failures(raw: DataFrame, entity: str) -> DataFrame:
+    """Raw rows with their lenient cleaned values (``_clean_<column>``) and first failing column (``_fail``).
+
+    A row fails when a non-null value with a conversion rule (date, time,
+    amount) cleans to null, or a cleaned value exceeds its declared width;
+    ``_fail`` names the first such column in table order, null if none.
+    Each value is cleaned once and reused by both tests.
+    """
     spec = ENTITIES[entity]
     cleaned = cleaned_values(entity)
     converted = {c for c, _ in conversion_columns(entity)}
+    staged = raw.withColumns({f"_clean_{c.name}": cleaned[c.name] for c in spec.typed})
     expr = None
     for col in spec.typed:
-        value = cleaned[col.name]
+        value = F.col(f"_clean_{col.name}")
         fails = F.lit(False)
         if col.name in converted:
             fails = F.col(col.name).isNotNull() & value.isNull()
         if col.width is not None:
             fails = fails | (F.length(value) > col.width)
         expr = F.when(fails, F.lit(col.name)) if expr is None else expr.when(fails, F.lit(col.name))
-    return expr
+    return staged.withColumn("_fail", expr)
 
 
-def split_valid(raw: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
-    """(passing raw rows, quarantine rows) of one entity; together they hold every raw row once."""
-    tagged = raw.withColumn("_fail", failing_column(entity))
-    passing = tagged.where(F.col("_fail").isNull()).drop("_fail")
+def passing_rows(tagged: DataFrame, entity: str) -> DataFrame:
+    """Cleaned rows of the tagged rows that load without error, in the typed layout with load columns."""
+    spec = ENTITIES[entity]
+    keep = [c for c in LOAD_COLUMNS if c in tagged.columns]
+    return tagged.where(F.col("_fail").isNull()).select(
+        *[F.col(f"_clean_{c.name}").cast(c.dtype).alias(c.name) for c in spec.typed], *keep)
+
+
+def quarantine_rows(tagged: DataFrame, entity: str) -> DataFrame:
+    """Failing rows: entity, source file and line, first failing column and its raw text."""
     value_of = F.create_map(*[x for c in ENTITIES[entity].columns
                               for x in (F.lit(c), F.col(c).cast("string"))])
-    quarantine = tagged.where(F.col("_fail").isNotNull()).select(
+    return tagged.where(F.col("_fail").isNotNull()).select(
         F.lit(entity).alias("entity"), "src_file", "src_line",
         F.col("_fail").alias("column_name"), value_of[F.col("_fail")].alias("raw_value"),
     )
-    return passing, quarantine
+
+
+def split_valid(raw: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """(cleaned passing rows, quarantine rows) of one entity; together they cover every raw row once."""
+    tagged = tag_failures(raw, entity)
+    return passing_rows(tagged, entity), quarantine_rows(tagged, entity)
 
 
 def duplicate_ids(raw_tables: dict[str, DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from wardflow.functions.cleaning import full_name, utc_date
 from wardflow.operators.aggregates import exact_sum, sum_or_zero
 from wardflow.operators.statistics import exact_median_by
 from wardflow.operators.versions import newest_row
+from wardflow.session import shared_dir
 
 PATIENT_ATTRIBUTES = (
     "first_name", "last_name", "gender", "date_of_birth", "contact_number", "address",
@@ -310,13 +311,16 @@ def registration_cohort_retention(h_patients: DataFrame, h_appointments: DataFra
 
 def billed_amount_outliers(pairs: DataFrame, factor: float = 5.0) -> DataFrame:
     """Treatment-bill pairs whose amount lies more than ``factor`` median absolute deviations from the type's median."""
-    values = pairs.where(F.col("amount").isNotNull()).select("treatment_type", "bill_id", "treatment_id", "amount")
+    # Both medians read these rows several times; materialise them once.
+    shared_dir(pairs.sparkSession)
+    values = pairs.where(F.col("amount").isNotNull()).select(
+        "treatment_type", "bill_id", "treatment_id", "amount").checkpoint()
     med = exact_median_by(values, ["treatment_type"], "amount", "median_amount").select(
         F.col("treatment_type").alias("_type"), "median_amount")
     with_dev = values.join(med, values["treatment_type"].eqNullSafe(med["_type"]), "inner").select(
         "treatment_type", "bill_id", "treatment_id", "amount", "median_amount",
         F.abs(F.col("amount") - F.col("median_amount")).alias("_dev"),
-    )
+    ).checkpoint()
     mad = exact_median_by(with_dev, ["treatment_type"], "_dev", "mad").select(
         F.col("treatment_type").alias("_type"), "mad")
     joined = with_dev.join(mad, with_dev["treatment_type"].eqNullSafe(mad["_type"]), "inner")
