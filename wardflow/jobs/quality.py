@@ -10,7 +10,7 @@ from wardflow.jobs.reference_sql import RULES_SQL, WITH_ANALYTICS
 from wardflow.operators import quality, versions
 from wardflow.operators.aggregates import value_counts
 from wardflow.plans.analytics import DOCTOR_ATTRIBUTES, PATIENT_ATTRIBUTES
-from wardflow.plans.layers import Lakehouse
+from wardflow.plans.layers import Lakehouse, for_each_entity
 from wardflow.schemas import APPOINTMENTS, ENTITIES, REFERENCES
 from wardflow.session import work_dir
 
@@ -69,10 +69,13 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     the quarantine table.
     """
     home = Lakehouse(work_dir(spark, "validate"))
-    for entity in ENTITIES:
+
+    def split(entity: str) -> None:
         tagged = quality.tag_failures(raw(spark, data_dir, entity), entity)
         quality.quarantine_rows(tagged, entity).write.mode("overwrite").parquet(f"{home.root}/quarantine/{entity}")
         quality.passing_rows(tagged, entity).write.mode("overwrite").parquet(home.path("harmonized", entity))
+
+    for_each_entity(split, tuple(ENTITIES))
     counts = None
     for entity in ENTITIES:
         part = spark.read.parquet(home.path("harmonized", entity)).agg(F.count(F.lit(1)).alias("passed")).select(

@@ -7,6 +7,8 @@ rebuild uses a different root so it never mixes with the incremental tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,22 @@ from wardflow.sources.tables import replace_table
 LAYERS = ("raw", "harmonized", "analytics")
 
 
+def for_each_entity(step: Callable[[str], None], entities: Sequence[str], parallel: bool = True) -> None:
+    """Runs ``step`` for every entity, side by side in driver threads unless ``parallel`` is off.
+
+    Spark schedules the jobs of concurrent threads together; a failure of
+    any entity is raised once all have finished.
+    """
+    if not parallel or len(entities) < 2:
+        for entity in entities:
+            step(entity)
+        return
+    with ThreadPoolExecutor(max_workers=len(entities), thread_name_prefix="entity") as pool:
+        futures = [pool.submit(step, entity) for entity in entities]
+    for future in futures:
+        future.result()
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     root: str
@@ -58,13 +76,16 @@ def full_rebuild(spark: SparkSession, raw_tables: dict[str, DataFrame], target:
     would otherwise read rewritten files as new rows.
     """
     written = {}
-    for entity, raw in raw_tables.items():
+
+    def rebuild(entity: str) -> None:
         h_path = target.path("harmonized", entity)
-        replace_table(harmonize(entity, raw, strict), h_path)
+        replace_table(harmonize(entity, raw_tables[entity], strict), h_path)
         a_path = target.path("analytics", entity)
         h = spark.read.parquet(h_path)
         replace_table(publish(entity, h, strict, lineage=True), a_path)
         written[entity] = a_path
+
+    for_each_entity(rebuild, tuple(raw_tables))
     return written
 
 
