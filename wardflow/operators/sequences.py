@@ -1,16 +1,21 @@
 """Per-key sequences over dates: gaps between visits, episodes of care, rolling counts.
 
-Every window here runs over *distinct* (key, date) rows, never over raw
-rows, so the rows one task sorts for a key are bounded by the number of
+Every window over dates runs over *distinct* (key, date) rows, never over
+raw rows, so the rows one task sorts for a key are bounded by the number of
 calendar days in the data, however many rows a hot key holds.  Results are
-joined back to the rows by (key, date).
+joined back to the rows by (key, date).  ``lag_by_key`` gives the previous
+row in any order without sorting a whole key in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.session import shared_dir
+
 
 def _key_dates(df: DataFrame, key: str, date: str) -> DataFrame:
     return df.where(F.col(key).isNotNull() & F.col(date).isNotNull()).select(key, date)
@@ -57,3 +62,32 @@ def rolling_day_counts(df: DataFrame, key: str, date: str, days: int) -> DataFra
         .groupBy(key, date).agg(F.count(F.lit(1)).alias("appointments_day"))
     w = Window.partitionBy(key).orderBy(F.unix_date(F.col(date))).rangeBetween(-(days - 1), 0)
     return daily.withColumn("appointments_7d", F.sum("appointments_day").over(w))
+
+
+def lag_by_key(df: DataFrame, key: str, order: Sequence[Column], value: Column, alias: str,
+               slices: int | None = None) -> DataFrame:
+    """Adds ``alias``: ``value`` of the previous row of the same key in ``order`` (null for the first).
+
+    Rows are range-partitioned on (key, order) and checkpointed, so each
+    slice is a fixed, contiguous run of one or more keys' ordered rows.  The
+    lag runs inside each slice; the first row of a key in a slice takes the
+    last value of that key's preceding slice, found over one row per (key,
+    slice).  A key with a third of all rows is therefore spread over many
+    tasks instead of sorted by one.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(key), *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    local = (ranged.withColumn("_v", value)
+             .withColumn(alias, F.lag("_v").over(in_slice))
+             .withColumn("_pos", F.row_number().over(in_slice))
+             .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(key, "_slice"))))
+    tails = local.where(F.col("_pos") == F.col("_size")).select(key, "_slice", F.col("_v").alias("_tail"))
+    carry = tails.select(
+        F.col(key).alias("_ck"), F.col("_slice").alias("_cs"),
+        F.lag("_tail").over(Window.partitionBy(key).orderBy("_slice")).alias("_carry"))
+    joined = local.join(carry, local[key].eqNullSafe(carry["_ck"]) & (local["_slice"] == carry["_cs"]), "left")
+    filled = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col(alias))
+    return joined.withColumn(alias, filled).drop("_v", "_pos", "_size", "_slice", "_ck", "_cs", "_carry")

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.sequences import lag_by_key
+
 ARRIVAL_KEY = ("landed_at", "src_file", "src_line")
 
 
@@ -61,24 +63,25 @@ def merge_current_state(state: DataFrame, updates: DataFrame, key: str, attribut
                          F.col("_v.updated_at").alias("updated_at"), F.col("versions").cast("bigint"))
 
 
-def attribute_history(cleaned: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+def attribute_history(cleaned: DataFrame, key: str, attributes: Sequence[str],
+                      slices: int | None = None) -> DataFrame:
     """Type-2 history: a new version whenever an attribute differs from the previous row of the id.
 
     Rows of one id are ordered by arrival; identical re-sent rows start
     nothing.  Each version carries ``valid_from`` (arrival of the row that
     started it), ``valid_to`` (start of the next version, null if none) and
-    ``is_current``.
+    ``is_current``.  Previous and next rows come from ``lag_by_key``, so a
+    very busy id is spread over many tasks.
     """
     rows = cleaned.where(F.col(key).isNotNull())
-    by_arrival = Window.partitionBy(key).orderBy(*[F.asc_nulls_first(c) for c in ARRIVAL_KEY])
     attrs = F.struct(*[F.col(a) for a in attributes])
-    prev = F.lag(attrs).over(by_arrival)
-    starts = rows.withColumn("_start", prev.isNull() | ~prev.eqNullSafe(attrs)).where("_start")
-    next_start = Window.partitionBy(key).orderBy(*[F.asc_nulls_first(c) for c in ARRIVAL_KEY])
-    return starts.select(
-        key, *attributes,
-        F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(next_start).alias("valid_to"),
+    forward = [F.asc_nulls_first(c) for c in ARRIVAL_KEY]
+    backward = [F.desc_nulls_last(c) for c in ARRIVAL_KEY]
+    with_prev = lag_by_key(rows, key, forward, attrs, "_prev", slices)
+    starts = with_prev.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(attrs)).drop("_prev")
+    with_next = lag_by_key(starts, key, backward, F.col("landed_at"), "valid_to", slices)
+    return with_next.select(
+        key, *attributes, F.col("landed_at").alias("valid_from"), "valid_to",
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
