@@ -2,6 +2,8 @@
 
 import itertools
 
+import pytest
+
 from tests.compare import assert_same, duck_rows
 from wardflow.jobs import matching
 from wardflow.operators.matching import clusters, deletion_variants, near_duplicates
@@ -51,7 +53,9 @@ def test_near_duplicates_small(spark):
     assert got == expected
 
 
-def test_near_duplicate_patients_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_near_duplicate_patients_match_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     _, rows = duck_rows(WITH_ANALYTICS + """
         SELECT patient_id, date_of_birth, lower(first_name || ' ' || last_name) FROM (
           SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY landed_at DESC NULLS LAST,
