@@ -30,6 +30,9 @@ def test_merge_updates_inserts_and_is_stable_on_empty_feed(spark):
     again = {r.patient_id: (r.email, r.versions) for r in
              merge_current_state(merged, empty, "patient_id", ["email"]).collect()}
     assert again == got
+    repeated = {r.patient_id: (r.email, r.versions) for r in
+                merge_current_state(merged, updates, "patient_id", ["email"]).collect()}
+    assert repeated == got
 
 
 def test_resent_copies_keep_first_arrival(spark):

@@ -48,12 +48,16 @@ def current_state(cleaned: DataFrame, key: str, attributes: Sequence[str]) -> Da
 def merge_current_state(state: DataFrame, updates: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Upserts newly arrived cleaned rows into a current-state table.
 
-    An id seen before keeps its row unless an update arrived later; new ids
-    are inserted; ``versions`` adds the update rows.  ``updates`` must hold
-    only rows not merged before (a change feed guarantees this); merging an
-    empty feed returns the state unchanged.
+    Arrival time only grows, so an update row counts only if it arrived
+    after the id's current version (``updated_at``); rows merged before are
+    therefore ignored and merging the same input again changes nothing.  An
+    id keeps its row unless a later row arrived; new ids are inserted;
+    ``versions`` adds the counted rows.
     """
-    fresh = current_state(updates, key, attributes)
+    seen = state.select(F.col(key).alias("_k"), F.col("updated_at").alias("_seen"))
+    fresh_rows = updates.join(seen, updates[key] == seen["_k"], "left").where(
+        F.col("_seen").isNull() | (F.col("landed_at") > F.col("_seen"))).drop("_k", "_seen")
+    fresh = current_state(fresh_rows, key, attributes)
     both = state.select(key, *attributes, "updated_at", "versions", F.lit(0).alias("_new")).unionByName(
         fresh.select(key, *attributes, "updated_at", "versions", F.lit(1).alias("_new"))
     )
