@@ -104,3 +104,37 @@ def test_incremental_equals_batch_and_entries_flow_once(spark, home):
     checks = reconcile_layers(spark, home, ("billing",)).collect()
     assert all(r.ok for r in checks) and {r.src_file for r in checks} == {
         None, "landing/billing/2024-02-01/day1.csv", "landing/billing/2024-02-02/day2.csv"}
+
+
+def test_dedup_stream_passes_each_id_once(spark, home):
+    from wardflow.schemas import ENTITIES
+    from wardflow.streaming.feeds import append_feed
+    from wardflow.streaming.monitors import start_dedup_by_id
+
+    schema = ENTITIES["appointments"].raw_struct(with_load=True)
+    raw_path = home.path("raw", "appointments")
+    sink = f"{home.root}/dedup"
+    t = __import__("datetime").datetime
+
+    # Invented appointments for the test: A1 re-sent later, A2 twice in one file, A3 only in the last wave.
+    waves = [
+        [("A1", "P1", "D1", "2024-01-02", "9:00 AM", "Checkup", "Completed", "f1", 2, t(2024, 1, 2)),
+         ("A2", "P2", "D1", "2024-01-02", "9:30 AM", "Checkup", "Scheduled", "f1", 3, t(2024, 1, 2)),
+         ("A2", "P2", "D1", "2024-01-03", "9:30 AM", "Checkup", "Scheduled", "f1", 4, t(2024, 1, 2)),
+         (None, "P9", "D1", "2024-01-02", "9:30 AM", "Checkup", "Scheduled", "f1", 5, t(2024, 1, 2))],
+        [("A1", "P1", "D1", "2024-01-02", "9:00 AM", "Checkup", "No-show", "resend_f1", 2, t(2024, 1, 9))],
+        [("A3", "P3", "D2", "2024-02-01", "10:00:00", "Therapy", "Completed", "f3", 2, t(2024, 2, 1)),
+         ("A1", "P1", "D1", "2024-01-02", "9:00 AM", "Checkup", "Completed", "resend_f1b", 2, t(2024, 2, 2))],
+    ]
+
+    def run():
+        start_dedup_by_id(append_feed(spark, raw_path, schema), "appointments", "appointment_id", sink,
+                          home.checkpoint("monitor", "dedup")).awaitTermination()
+
+    for rows in waves:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(raw_path)
+        run()
+        run()  # an idle restart adds nothing
+    got = {r.appointment_id: (r.src_file, r.src_line, r.status) for r in spark.read.parquet(sink).collect()}
+    assert got == {"A1": ("f1", 2, "Completed"), "A2": ("f1", 3, "Scheduled"), "A3": ("f3", 2, "Completed")}
+    assert spark.read.parquet(sink).count() == 3
