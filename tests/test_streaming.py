@@ -138,3 +138,29 @@ def test_dedup_stream_passes_each_id_once(spark, home):
     got = {r.appointment_id: (r.src_file, r.src_line, r.status) for r in spark.read.parquet(sink).collect()}
     assert got == {"A1": ("f1", 2, "Completed"), "A2": ("f1", 3, "Scheduled"), "A3": ("f3", 2, "Completed")}
     assert spark.read.parquet(sink).count() == 3
+
+
+def test_continuous_chain_picks_up_new_files(spark, home):
+    import time as clock
+
+    write(home.root, "landing/billing/2024-02-01/day1.csv", DAY1, 1706745600)
+    queries = incremental.start_continuous(spark, home, ("billing",), interval="1 second")
+    try:
+        write(home.root, "landing/billing/2024-02-02/day2.csv", DAY2, 1706832000)
+        deadline = clock.time() + 120
+        published = 0
+        while clock.time() < deadline:
+            for q in queries:
+                assert q.exception() is None
+            try:
+                published = home.read(spark, "analytics", "billing").count()
+            except Exception:
+                published = 0
+            if published == 4:
+                break
+            clock.sleep(1)
+        assert published == 4
+    finally:
+        for q in queries:
+            q.stop()
+    assert home.read(spark, "raw", "billing").count() == 4
