@@ -164,3 +164,19 @@ def test_continuous_chain_picks_up_new_files(spark, home):
         for q in queries:
             q.stop()
     assert home.read(spark, "raw", "billing").count() == 4
+
+
+def test_landing_manifest_lists_files(spark, home):
+    import datetime as dt
+
+    from wardflow.sources.landing import landing_manifest
+
+    a = write(home.root, "landing/billing/2024-02-01/day1.csv", DAY1, 1706745600)
+    b = write(home.root, "landing/doctors/2024-02-02/d.csv", HEADER + '"D1","A","B","X","5","3","N","e"\n', 1706832000)
+    write(home.root, "landing/billing/notes.txt", "not a delivery", 1706832000)
+    got = {r.path: r for r in landing_manifest(spark, home.root).collect()}
+    assert set(got) == {"landing/billing/2024-02-01/day1.csv", "landing/doctors/2024-02-02/d.csv"}
+    first = got["landing/billing/2024-02-01/day1.csv"]
+    assert first.entity == "billing" and first.size_bytes == os.path.getsize(a)
+    assert first.modified_at == dt.datetime.fromtimestamp(1706745600)
+    assert got["landing/doctors/2024-02-02/d.csv"].size_bytes == os.path.getsize(b)
