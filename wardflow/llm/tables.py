@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
     for batch in batches:
         texts = batch.column(column)
         begin, size = 0, 0
-        lengths = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_pylist()
+        lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
         for i, n in enumerate(lengths):
             if i > begin and size + n > max_bytes:
                 yield batch.slice(begin, i - begin)
