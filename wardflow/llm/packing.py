@@ -123,8 +123,11 @@ def pack(
     return documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(rows, PIECES)
 
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_document_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Packs all documents into sequences of 2048 tokens and reports each piece with a checksum of its ids."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack(read_table(spark, data_dir, "documents"), path)
+    pieces = pack(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
