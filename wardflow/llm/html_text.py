@@ -31,7 +31,7 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 UNSEEN = {"script", "style", "template", "noscript", "title", "head", "svg", "textarea", "select", "object", "iframe"}
 # Elements that hold something other than the article, and words in class, id or role that say so.
-EXTRA_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", *UNSEEN}
+EXTRA_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "input", "label", *UNSEEN}
 EXTRA_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo",
     "cookie", "cookies", "consent", "disqus", "footer", "form", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -155,7 +155,7 @@ class Potentials:
         # Pages of one make must not drown what holds for pages in general, so counts weigh as much as a few thousand nodes at most.
         trait *= np.minimum(1, 3000 / np.maximum(trait.sum(axis=1, keepdims=True), 1))
         pair *= np.minimum(1, 300 / np.maximum(pair.sum(axis=1, keepdims=True), 1))
-        trait += 0.05
+        prior = np.zeros((3, BUCKETS))
         pair += [[10, 5, 10], [0.001, 30, 1], [0.001, 0.001, 30]]
         hints = [
             (EXTRA, 20, [f"tag {t}" for t in EXTRA_TAGS] + [f"word {w}" for w in EXTRA_WORDS] + ["tag p", "tag li", "tag header"]),
@@ -163,11 +163,13 @@ class Potentials:
             (EXTRA, 10, [f"text {size} {links}" for size in range(5) for links in range(5)] + ["tag h1", "tag h2", "tag h3", "tag div"]),
             (ARTICLE, 20, ["tag article", "tag main", "tag p", "tag h1", "tag h2", "tag h3", "tag li", "tag td", "tag div", "tag section"]),
             (ARTICLE, 20, [f"word {w}" for w in ARTICLE_WORDS] + ["word article"] + [f"text {size} 0" for size in range(1, 6)]),
+            (ARTICLE, 10, [f"text {size} {links}" for size in range(2, 6) for links in (1, 2)]),
             (FRAME, 20, ["tag #page", "tag html", "tag body", "tag div", "text 0 0"]),
         ]
         for state, n, traits in hints:
             for name in traits:
-                trait[state, bucket(name)] += n
+                prior[state, bucket(name)] += n
+        trait += 0.05 + prior * (1000 / prior.sum(axis=1, keepdims=True))
         self.trait = np.log(trait / trait.sum(axis=1, keepdims=True))
         self.pair = np.log(pair / pair.sum(axis=1, keepdims=True))
 

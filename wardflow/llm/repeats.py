@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from wardflow.llm.blocks import runs
 from wardflow.llm.ngram_join import _BASE, _PLACE, spread
@@ -313,7 +313,7 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def as_text(kept: pa.Array) -> pa.Array:
     """Text of the bytes that stay; parts of a character that was cut through are left out."""
     return pa.array([None if x is None else x.decode(errors="ignore") for x in kept.to_pylist()], pa.string())
