@@ -83,3 +83,13 @@ def test_similar_sets_share_a_signature():
 def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_equal_groups(spark, docs, str(tmp_path / "w")).count() == 0
+
+
+def test_sketches_of_similar_sets_agree():
+    rng = np.random.default_rng(6)
+    for n in [7, 20, 100, 3000]:
+        for _ in range(200):
+            union = rng.integers(0, 2**64, n, dtype=np.uint64)
+            cut = rng.integers(0, 1 + 15 * n // 100)
+            a, b = union[cut:], union[:n - (15 * n // 100 - cut)]
+            assert np.bitwise_count(ngram_join.sketch(a) ^ ngram_join.sketch(b))[0] <= ngram_join.SKETCH_BITS_APART

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PACKED = "bucket long, kind int, n long, data binary"
+PACKED = "bucket long, n long, data binary"
 
 
-def deal(bucket: np.ndarray, arrays: list[np.ndarray], kind: int = 0) -> pa.RecordBatch:
+def deal(bucket: np.ndarray, arrays: list[np.ndarray]) -> pa.RecordBatch:
     """One row per bucket with its share of all arrays, which have equal lengths."""
     order = np.argsort(bucket, kind="stable")
     bucket, arrays = bucket[order], [a[order] for a in arrays]
@@ -23,20 +23,18 @@ def deal(bucket: np.ndarray, arrays: list[np.ndarray], kind: int = 0) -> pa.Reco
     ends = np.append(begins[1:], len(bucket))
     data = [b"".join(x[a:b].tobytes() for x in arrays) for a, b in zip(begins, ends, strict=False)]
     return pa.RecordBatch.from_arrays([
-        pa.array(bucket[begins].astype(np.int64)), pa.array(np.full(len(begins), kind, np.int32)),
-        pa.array((ends[:len(begins)] - begins).astype(np.int64)), pa.array(data, pa.binary()),
-    ], names=["bucket", "kind", "n", "data"])
+        pa.array(bucket[begins].astype(np.int64)), pa.array((ends[:len(begins)] - begins).astype(np.int64)), pa.array(data, pa.binary()),
+    ], names=["bucket", "n", "data"])
 
 
-def dealt(rows: pa.Table, types: list[str], kind: int = 0) -> list[np.ndarray]:
-    """The arrays that `deal` packed, put together over all rows of a kind."""
+def dealt(rows: pa.Table, types: list[str]) -> list[np.ndarray]:
+    """The arrays that `deal` packed, put together over all rows."""
     parts: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in types]
-    for own, n, data in zip(*(rows.column(c).to_pylist() for c in ("kind", "n", "data")), strict=True):
-        if own == kind:
-            at = 0
-            for part, t in zip(parts, types, strict=True):
-                part.append(np.frombuffer(data, t, n, at))
-                at += n * np.dtype(t).itemsize
+    for n, data in zip(rows.column("n").to_pylist(), rows.column("data").to_pylist(), strict=True):
+        at = 0
+        for part, t in zip(parts, types, strict=True):
+            part.append(np.frombuffer(data, t, n, at))
+            at += n * np.dtype(t).itemsize
     return [np.concatenate(p) for p in parts]
 
 

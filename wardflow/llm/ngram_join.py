@@ -4,8 +4,9 @@ The overlap of all documents is the product of the document by n-gram matrix
 with its transpose.  Only blocks of it that can hold a large overlap are
 computed.  Two sets that are similar enough differ in few n-grams for their
 size.  So each set is split by hash into more parts than can differ, and
-similar sets have a part in common.  Sets that share parts form families; the
-product runs within families, large ones cut into blocks.
+similar sets have a part in common.  A sketch of 64 bits tells most other sets
+with an equal part apart from them.  What remains forms families; the product
+runs within families, large ones cut into blocks.
 """
 
 from __future__ import annotations
@@ -32,10 +33,14 @@ DENSE = 24
 # Parts with fewer n-grams are kept back where the others suffice.
 SMALL_PART = 3
 
+# Sketches of sets that link differ in more bits than this with a chance of a few in a billion.
+SKETCH_BITS_APART = 20
+
 _random = np.random.default_rng(20_011)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[0x41:0x5B] = _BYTE[0x61:0x7B]
 _PLACE = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ORDERS = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _SPACE = 0xD6E8FEB86659FD93, np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -93,6 +98,14 @@ def set_id(own: np.ndarray) -> int:
     return int(spread(spread(own ^ _PLACE[60]).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0])
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """One bit of the first n-gram under each of 64 orders; similar sets agree in most bits."""
+    first = np.full(64, np.uint64(2**64 - 1))
+    for i in range(0, len(own), 1024):
+        first = np.minimum(first, (own[i:i + 1024, None] * _ORDERS).min(axis=0))
+    return np.packbits((spread(first) & np.uint64(1)).astype(np.uint8)).view("<u8")
+
+
 class Parts:
     """Signatures such that any two sets with enough overlap share one.
 
@@ -119,7 +132,7 @@ class Parts:
             edges = np.searchsorted(own, np.arange(1, count, dtype=np.uint64) * np.uint64((2**64 - 1) // count))
             edges = np.concatenate([[0], edges, [n]])
             size = np.diff(edges)
-            name = np.arange(count, dtype=np.uint64) * _PLACE[62] + np.uint64(scheme) * _PLACE[63]
+            name = np.arange(count, dtype=np.uint64) * _PLACE[62] + np.uint64(scheme * int(_PLACE[63]) % 2**64)
             value = spread((sums[edges[1:]] - sums[edges[:-1]]) * _PLACE[59] + name + size.astype(np.uint64))
             small = size < SMALL_PART
             # Similar sets have at least spare + 1 equal parts, so with few small ones a larger part is among them.
@@ -127,15 +140,41 @@ class Parts:
         return np.concatenate(out)
 
 
-def stars(group: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorts by group; returns where groups begin, and distinct pairs that tie each group's nodes to its smallest."""
+def forest(near: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ties that connect each group of a symmetric matrix of links."""
+    label = np.arange(len(near))
+    while True:
+        lower = np.where(near, label[None, :], len(near)).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    yield from ((i, int(r)) for i, r in enumerate(label) if i != r)
+
+
+def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, few: int = 16, block: int = 1024) -> np.ndarray:
+    """Distinct pairs of nodes that share a group and have similar sketches, enough to connect all such pairs."""
     order = np.lexsort((node, group))
-    group, node = group[order], node[order]
-    begins = np.concatenate([[True], group[1:] != group[:-1]]) if len(group) else np.zeros(0, bool)
-    centre = node[np.flatnonzero(begins)][np.cumsum(begins) - 1] if len(group) else node
-    apart = centre != node
-    pairs = np.unique(np.stack([node[apart], centre[apart]], axis=1), axis=0) if apart.any() else np.zeros((0, 2), np.int64)
-    return order[begins], pairs[:, 0], pairs[:, 1]
+    group, node, sketches = group[order], node[order], sketches[order]
+    again = np.concatenate([[False], (group[1:] == group[:-1]) & (node[1:] == node[:-1])]) if len(group) else np.zeros(0, bool)
+    group, node, sketches = group[~again], node[~again], sketches[~again]
+    begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, np.int64)
+    size = np.diff(np.append(begins, len(group)))
+    out = [np.zeros((0, 2), np.int64)]
+    small = np.repeat(size <= few, size)
+    g, v, s = group[small], node[small], sketches[small]
+    for k in range(1, few):
+        same = np.flatnonzero(g[k:] == g[:-k])
+        same = same[np.bitwise_count(s[same] ^ s[same + k]) <= SKETCH_BITS_APART]
+        out.append(np.stack([v[same], v[same + k]], axis=1))
+    for begin, n in zip(begins[size > few], size[size > few], strict=True):
+        blocks = [np.arange(i, min(i + block, begin + n)) for i in range(begin, begin + n, block)]
+        for i, one in enumerate(blocks):
+            for other in blocks[i + 1:] or [one[:0]]:
+                both = np.concatenate([one, other])
+                near = np.bitwise_count(sketches[both][:, None] ^ sketches[both][None, :]) <= SKETCH_BITS_APART
+                ties = np.array([*forest(near)], np.int64).reshape(-1, 2)
+                out.append(node[both[ties]])
+    return np.unique(np.concatenate(out), axis=0)
 
 
 def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -174,13 +213,7 @@ def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     overlap = np.maximum(overlap, overlap.T)
     near = (100 + percent) * overlap >= percent * (sizes[:, None] + sizes[None, :])
     np.fill_diagonal(near, True)
-    label = np.arange(m)
-    while True:
-        lower = np.where(near, label[None, :], m).min(axis=1)
-        if (lower == label).all():
-            break
-        label = lower
-    yield from ((i, int(r)) for i, r in enumerate(label) if i != r)
+    yield from forest(near)
 
 
 def near_equal_groups(
@@ -212,20 +245,16 @@ def near_equal_groups(
                 signed = [parts.signatures(s) for s in sets.values()]
                 node = np.repeat(np.fromiter(sets, np.int64), [len(s) for s in signed])
                 signature = np.concatenate(signed)
-                # Sets that meet here are tied here; one of them goes on to meet those of other tasks.
-                first, a, b = stars(signature, node)
-                signature, node = signature[first], node[first]
-                yield deal(signature % np.uint64(buckets), [signature, node])
-                yield deal(a.view(np.uint64) % np.uint64(buckets), [a, b], kind=1)
+                sketches = np.repeat(np.concatenate([sketch(s) for s in sets.values()]), [len(s) for s in signed])
+                yield deal(signature % np.uint64(buckets), [signature, node, sketches])
 
     def tie(packed: pa.Table) -> pa.Table:
-        _, a, b = stars(*dealt(packed, ["<u8", "<i8"]))
-        own, other = dealt(packed, ["<i8", "<i8"], kind=1)
-        return pa.table({"a": np.concatenate([a, own]), "b": np.concatenate([b, other])})
+        pairs = candidates(*dealt(packed, ["<u8", "<i8", "<u8"]))
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     measured = saved(spark, rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), folder, "sets")
-    candidates = rows.mapInArrow(sign, PACKED).groupBy("bucket").applyInArrow(tie, "a long, b long")
-    families = components(spark, candidates, folder, "family")
+    similar = rows.mapInArrow(sign, PACKED).groupBy("bucket").applyInArrow(tie, "a long, b long")
+    families = components(spark, similar, folder, "family")
 
     # One document stands for each distinct set.
     stand_in = measured.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"))

@@ -26,7 +26,9 @@ from wardflow.llm.blocks import runs
 from wardflow.llm.ngram_join import _BASE, _PLACE, spread
 from wardflow.llm.tables import parts_for, read_table
 
-GROUP_TEXT_BYTES = 12 << 20
+GROUP_TEXT_BYTES = 8 << 20
+# Buckets in which windows meet by name, for each group of texts; indexing takes more memory than reading.
+BUCKETS_PER_GROUP = 2
 SLICE_BYTES = 1 << 20
 # Length of the strings whose hashes name a window.
 SEED = 24
@@ -173,7 +175,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     plain = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"),
                              row.dropFields(text).alias("row") if len(documents.columns) > 1 else row.alias("row"))
     groups = parts_for(plain, "text", GROUP_TEXT_BYTES)
-    spread_out = np.uint64(groups)
+    spread_out = np.uint64(groups * BUCKETS_PER_GROUP)
     texts = plain.withColumn("to", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
 
     def opened(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
