@@ -26,6 +26,8 @@ CASES = [
     (analytics.billed_amount_outliers, analytics.BILLED_AMOUNT_OUTLIERS_SQL),
     (analytics.branch_monthly_load, analytics.BRANCH_MONTHLY_LOAD_SQL),
     (analytics.insurance_provider_mix, analytics.INSURANCE_PROVIDER_MIX_SQL),
+    (analytics.doctor_branch_moves, analytics.DOCTOR_BRANCH_MOVES_SQL),
+    (analytics.unbilled_treatments, analytics.UNBILLED_TREATMENTS_SQL),
     (quality.schema_conformance_report, quality.SCHEMA_CONFORMANCE_REPORT_SQL),
     (quality.unparseable_values_report, quality.UNPARSEABLE_VALUES_REPORT_SQL),
     (quality.duplicate_ids_report, quality.DUPLICATE_IDS_REPORT_SQL),
@@ -45,3 +47,13 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+def test_amount_at_exactly_the_limit_is_no_outlier(spark):
+    from wardflow.plans.analytics import billed_amount_outliers
+
+    # Made-up bills: median 10.00, deviation 0.09, so 10.45 lies at exactly five deviations.
+    amounts = ["9.91", "10.00", "10.09", "10.45", "9.91", "10.00", "9.91", "10.46", "10.00"]
+    pairs = spark.createDataFrame([(f"B{i}", f"T{i}", "MRI", a) for i, a in enumerate(amounts)], "bill_id string, treatment_id string, treatment_type string, a string")
+    flagged = billed_amount_outliers(pairs.selectExpr("*", "cast(a as decimal(10,2)) as amount"))
+    assert [str(r["amount"]) for r in flagged.collect()] == ["10.46"]

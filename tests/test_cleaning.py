@@ -101,3 +101,7 @@ def test_strict_mode_fails_on_unconvertible_value(spark):
     assert harmonize("billing", df).first().amount is None
     with pytest.raises(Exception, match="cannot convert billing.amount"):
         harmonize("billing", df, strict=True).collect()
+
+
+def test_a_trailing_line_break_is_no_part_of_a_value(spark):
+    assert apply(spark, c.parse_mixed_time, ["7:05:00\n", "7:05 PM\n", "7:05:00"]) == [None, None, "07:05:00"]

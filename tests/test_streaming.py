@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.harmonize import harmonize
 from wardflow.plans.layers import Lakehouse, reconcile_layers
+from wardflow.schemas import ENTITIES
 from wardflow.sources.landing import landing_preview, landing_scan
-from wardflow.streaming import incremental, ingest
+from wardflow.streaming import incremental, ingest, monitors
+from wardflow.streaming.feeds import append_feed
 
 HEADER = "a,b,c,d,e,f,g\n"  # header names unlike the table's: columns bind by position
 
@@ -180,3 +182,33 @@ def test_landing_manifest_lists_files(spark, home):
     assert first.entity == "billing" and first.size_bytes == os.path.getsize(a)
     assert first.modified_at == dt.datetime.fromtimestamp(1706745600)
     assert got["landing/doctors/2024-02-02/d.csv"].size_bytes == os.path.getsize(b)
+
+
+def files_below(root):
+    return sorted(os.path.join(base, f) for base, _, names in os.walk(root) for f in names if f.endswith(".parquet"))
+
+
+def test_idle_chain_writes_no_file(spark, home):
+    write(home.root, "landing/billing/2024-02-01/day1.csv", DAY1, 1706745600)
+    ingest.bulk_load(spark, home, "billing")
+    before = files_below(home.root)
+    ingest.bulk_load(spark, home, "billing")
+    assert files_below(home.root) == before
+
+
+def test_file_names_keep_spaces_and_plus_signs(spark, home):
+    write(home.root, "landing/billing/2024-02-01/day 1+2%.csv", DAY1, 1706745600)
+    assert {r.src_file for r in landing_scan(spark, home.root, "billing").collect()} == {"landing/billing/2024-02-01/day 1+2%.csv"}
+
+
+def test_monitors_count_files_that_land_late(spark, home):
+    checkpoints = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    arrivals, quality = monitors.arrivals_log(f"{checkpoints}/a"), monitors.quality_log(f"{checkpoints}/q")
+    for day, stamp in (("2024-02-10", 1707523200), ("2024-02-01", 1706745600)):
+        write(home.root, f"landing/billing/{day}/day.csv", DAY1, stamp)
+        ingest.bulk_load(spark, home, "billing")
+        feed = lambda: {"billing": append_feed(spark, home.path("raw", "billing"), ENTITIES["billing"].raw_struct(with_load=True))}
+        monitors.start_arrivals_per_hour(feed(), arrivals, f"{checkpoints}/ca").awaitTermination()
+        monitors.start_quality_monitor(feed(), quality, f"{checkpoints}/cq").awaitTermination()
+    assert sorted(r.rows for r in monitors.arrivals_per_hour(spark, arrivals).collect()) == [3, 3]
+    assert sorted(r.rows for r in monitors.quality_by_file(spark, quality).collect()) == [3, 3]

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Day/month/four-digit-year with one- or two-digit day and month.
-DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Four-digit-year-month-day with one- or two-digit month and day.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # 12-hour clock: hour 1-12, two-digit minutes, one space, AM or PM in any case.
-TIME_12H_PATTERN = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])$"
+TIME_12H_PATTERN = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ([AaPp][Mm])\z"
 # 24-hour clock: hour 0-23, two-digit minutes and seconds.
-TIME_24H_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+TIME_24H_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 # Payment method spellings after removing spaces and lower-casing, and their
 # standard names; anything else is Unknown.

@@ -62,6 +62,20 @@ def outstanding_balance_by_patient(spark: SparkSession, data_dir: str) -> DataFr
     return plans.outstanding_balance_by_patient(analytics(spark, data_dir, "billing"))
 
 
+def doctor_branch_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each doctor's moves between hospital branches, numbered, with the arrival time of the row that shows the move."""
+    return plans.doctor_branch_moves(harmonized(spark, data_dir, "doctors"))
+
+
+def unbilled_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatments that no bill mentions, with their patient and the average cost of their type."""
+    return plans.unbilled_treatments(
+        harmonized(spark, data_dir, "treatments"), harmonized(spark, data_dir, "appointments"),
+        harmonized(spark, data_dir, "billing"),
+        reports.avg_treatment_cost_by_type(analytics(spark, data_dir, "treatments"), analytics(spark, data_dir, "billing")),
+    )
+
+
 def doctor_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments and distinct patients per doctor and day."""
     return plans.doctor_daily_workload(analytics(spark, data_dir, "appointments"))
@@ -388,3 +402,26 @@ SELECT coalesce(p.insurance_provider, 'unknown') AS insurance_provider, count(*)
 FROM h_billing b LEFT JOIN cur_patients p ON p.patient_id = b.patient_id
 GROUP BY 1
 """
+
+DOCTOR_BRANCH_MOVES_SQL = WITH_ANALYTICS.rstrip() + """
+, known AS (SELECT *, lag(hospital_branch) OVER w AS prev
+            FROM h_doctors WHERE doctor_id IS NOT NULL AND trim(hospital_branch) <> ''
+            WINDOW w AS (PARTITION BY doctor_id ORDER BY landed_at, src_file, src_line))
+SELECT doctor_id,
+       CAST(row_number() OVER (PARTITION BY doctor_id ORDER BY landed_at, src_file, src_line) AS INTEGER) AS move_number,
+       prev AS from_branch, hospital_branch AS to_branch, landed_at AS moved_at
+FROM known WHERE lower(trim(prev)) <> lower(trim(hospital_branch))
+"""
+
+UNBILLED_TREATMENTS_SQL = WITH_ANALYTICS.rstrip() + """
+, t AS (SELECT * FROM h_treatments WHERE treatment_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY treatment_id ORDER BY landed_at DESC, src_file DESC, src_line DESC) = 1),
+a AS (SELECT * FROM h_appointments
+      QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY landed_at DESC, src_file DESC, src_line DESC) = 1),
+cost AS (SELECT treatment_type, CAST(round(sum(amount) / count(amount), 2) AS DECIMAL(10,2)) AS expected_cost
+         FROM fact_treatments JOIN fact_billing USING (treatment_id) GROUP BY treatment_type)
+SELECT t.treatment_id, t.appointment_id, a.patient_id, t.treatment_type, t.treatment_date, cost.expected_cost
+FROM t LEFT JOIN a ON a.appointment_id = t.appointment_id
+LEFT JOIN cost ON cost.treatment_type IS NOT DISTINCT FROM t.treatment_type
+WHERE t.treatment_id NOT IN (SELECT treatment_id FROM h_billing WHERE treatment_id IS NOT NULL)
+"""

@@ -10,37 +10,35 @@ from wardflow.plans import reports as plans
 from wardflow.jobs.reference_sql import WITH_ANALYTICS
 
 
-def _register(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return plans.register_views(
-        spark,
-        dim_doctors=analytics(spark, data_dir, "doctors"),
-        dim_patients=analytics(spark, data_dir, "patients"),
-        fact_appointments=analytics(spark, data_dir, "appointments"),
-        fact_treatments=analytics(spark, data_dir, "treatments"),
-        fact_billing=analytics(spark, data_dir, "billing"),
-    )
+def _view(report: DataFrame, name: str) -> DataFrame:
+    report.createOrReplaceTempView(name)
+    return report
 
 
 def doctor_count_by_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors per cleaned specialization, registered as a view of the same name."""
-    return _register(spark, data_dir)["doctor_count_by_specialization"]
+    report = plans.doctor_count_by_specialization(analytics(spark, data_dir, "doctors"))
+    return _view(report, "doctor_count_by_specialization")
 
 
 def patient_treatment_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment detail rows of the dashboard table, registered as a view of the same name."""
-    return _register(spark, data_dir)["patient_treatment_details"]
+    report = plans.patient_treatment_details(
+        *[analytics(spark, data_dir, e) for e in ("treatments", "appointments", "billing", "patients")])
+    return _view(report, "patient_treatment_details")
 
 
 def avg_treatment_cost_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average billed cost per treatment type, dearest first, registered as a view."""
-    return _register(spark, data_dir)["avg_treatment_cost_by_type"]
+    report = plans.avg_treatment_cost_by_type(analytics(spark, data_dir, "treatments"), analytics(spark, data_dir, "billing"))
+    return _view(report, "avg_treatment_cost_by_type")
 
 
 def treatment_search(
     spark: SparkSession, data_dir: str, term: str | None = plans.SEARCH_DEFAULT_TERM, newest_first: bool = True
 ) -> DataFrame:
     """The detail rows whose patient name matches ``term``, by appointment date."""
-    return plans.treatment_search(_register(spark, data_dir)["patient_treatment_details"], term, newest_first)
+    return plans.treatment_search(patient_treatment_details(spark, data_dir), term, newest_first)
 
 
 def treatment_bill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

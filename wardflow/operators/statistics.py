@@ -3,8 +3,8 @@
 ``exact_median_by`` never gathers a group's values into one array: it
 counts each distinct value per group (partially aggregated before the
 shuffle), computes cumulative counts, and reads the middle ranks off them.
-Groups too wide for one task get a distributed prefix sum over
-range-partitioned slices instead of a per-group window.
+The cumulative counts are a distributed prefix sum over range-partitioned
+slices, whatever the size of a group.
 The sketches use Spark's HyperLogLog++ and Greenwald-Khanna aggregates,
 whose memory per group is fixed by the requested accuracy.
 """
@@ -19,30 +19,20 @@ from pyspark.sql import functions as F
 from wardflow.session import shared_dir
 
 
-# Most distinct values one group may sort in a single task; wider groups are sliced.
-SINGLE_TASK_VALUES = 2_000_000
-
-
-def ranked_counts(df: DataFrame, keys: Sequence[str], value: str,
-                  single_task_values: int = SINGLE_TASK_VALUES) -> DataFrame:
+def ranked_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Distinct (keys, value) with their count ``_c`` and cumulative count ``_cum`` in value order within keys.
 
-    A size check first finds the widest group (distinct values).  Groups up
-    to ``single_task_values`` wide are ranked with one sorted window per
-    group.  Otherwise the counts are range-partitioned on (keys, value) and
-    checkpointed, so each partition is a fixed, contiguous slice of a group's
-    sorted values; a running sum runs inside each slice and per-slice totals
-    (one row per slice and group) supply the offsets, so no task holds more
-    than one slice.  Both ways give ``_n``, the group's number of values.
+    A row counts ``weight`` times, or once.  The counts are range-partitioned
+    on (keys, value) and checkpointed, so each partition is a fixed,
+    contiguous slice of a group's sorted values; a running sum runs inside
+    each slice and per-slice totals (one row per slice and group) supply the
+    offsets, so no task holds more than one slice.  ``_n`` is the group's
+    number of values.
     """
     keys = list(keys)
     spark = df.sparkSession
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_w")).agg(F.max("_w")).first()[0] or 0
-    if widest <= single_task_values:
-        upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        return counts.withColumn("_cum", F.sum("_c").over(upto)).withColumn(
-            "_n", F.sum("_c").over(Window.partitionBy(*keys)))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
+        F.sum(F.col(weight) if weight else F.lit(1)).alias("_c"))
     shared_dir(spark)
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(slices, *keys, value).withColumn("_slice", F.spark_partition_id()).checkpoint()
@@ -64,14 +54,14 @@ def ranked_counts(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median",
-                    single_task_values: int = SINGLE_TASK_VALUES) -> DataFrame:
+                    weight: str | None = None) -> DataFrame:
     """Median of the non-null values per group: the middle value, or the mean of the two middle values.
 
     Returns ``keys``, the median (exact decimal when ``value`` is decimal) and
     ``n`` (the number of non-null values).  Groups without values are absent.
     """
     keys = list(keys)
-    ranked = ranked_counts(df, keys, value, single_task_values)
+    ranked = ranked_counts(df, keys, value, weight)
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     start = F.col("_cum") - F.col("_c")

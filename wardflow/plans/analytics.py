@@ -9,6 +9,8 @@ before the shuffle instead of one per appointment.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -309,23 +311,28 @@ def registration_cohort_retention(h_patients: DataFrame, h_appointments: DataFra
     )
 
 
-def billed_amount_outliers(pairs: DataFrame, factor: float = 5.0) -> DataFrame:
-    """Treatment-bill pairs whose amount lies more than ``factor`` median absolute deviations from the type's median."""
-    # Both medians read these rows several times; materialise them once.
+def billed_amount_outliers(pairs: DataFrame, factor: Decimal = Decimal(5)) -> DataFrame:
+    """Treatment-bill pairs whose amount lies more than ``factor`` median absolute deviations from the type's median.
+
+    Both medians come from counts per type and amount; only flagged amounts
+    are joined back to the pairs.  All comparisons are exact decimals.
+    """
     shared_dir(pairs.sparkSession)
-    values = pairs.where(F.col("amount").isNotNull()).select(
-        "treatment_type", "bill_id", "treatment_id", "amount").checkpoint()
-    med = exact_median_by(values, ["treatment_type"], "amount", "median_amount").select(
+    counts = pairs.where(F.col("amount").isNotNull()).groupBy("treatment_type", "amount").agg(
+        F.count(F.lit(1)).alias("_times")).checkpoint()
+    med = exact_median_by(counts, ["treatment_type"], "amount", "median_amount", "_times").select(
         F.col("treatment_type").alias("_type"), "median_amount")
-    with_dev = values.join(med, values["treatment_type"].eqNullSafe(med["_type"]), "inner").select(
-        "treatment_type", "bill_id", "treatment_id", "amount", "median_amount",
+    with_dev = counts.join(med, counts["treatment_type"].eqNullSafe(med["_type"]), "inner").select(
+        "treatment_type", "amount", "_times", "median_amount",
         F.abs(F.col("amount") - F.col("median_amount")).alias("_dev"),
     ).checkpoint()
-    mad = exact_median_by(with_dev, ["treatment_type"], "_dev", "mad").select(
+    mad = exact_median_by(with_dev, ["treatment_type"], "_dev", "mad", "_times").select(
         F.col("treatment_type").alias("_type"), "mad")
     joined = with_dev.join(mad, with_dev["treatment_type"].eqNullSafe(mad["_type"]), "inner")
-    flagged = joined.where((F.col("mad") > 0) & (F.col("_dev") > F.col("mad") * F.lit(factor)))
-    return flagged.select(
+    flagged = joined.where((F.col("mad") > 0) & (F.col("_dev") > F.col("mad") * F.lit(factor))).select(
+        F.col("treatment_type").alias("_of"), F.col("amount").alias("_amount"), "median_amount", "mad", "_dev")
+    same = pairs["treatment_type"].eqNullSafe(flagged["_of"]) & (pairs["amount"] == flagged["_amount"])
+    return pairs.join(flagged, same, "inner").select(
         "bill_id", "treatment_id", "treatment_type", "amount",
         F.col("median_amount").cast("double").alias("median_amount"),
         F.col("mad").cast("double").alias("mad"),
@@ -333,6 +340,44 @@ def billed_amount_outliers(pairs: DataFrame, factor: float = 5.0) -> DataFrame:
     ).distinct()
 
 
+ARRIVAL_ORDER = ("landed_at", "src_file", "src_line")
+
+
+def doctor_branch_moves(h_doctors: DataFrame) -> DataFrame:
+    """Changes of a doctor's branch from one arrival to the next; case and surrounding spaces don't count.
+
+    Rows without a branch are passed over, so a gap between two spells at one
+    branch is no move.
+    """
+    arrivals = Window.partitionBy("doctor_id").orderBy(*ARRIVAL_ORDER)
+    known = h_doctors.where(F.col("doctor_id").isNotNull() & (F.trim("hospital_branch") != ""))
+    known = known.withColumn("from_branch", F.lag("hospital_branch").over(arrivals))
+    moves = known.where(F.lower(F.trim("from_branch")) != F.lower(F.trim("hospital_branch")))
+    return moves.select(
+        "doctor_id", F.row_number().over(arrivals).alias("move_number"), "from_branch",
+        F.col("hospital_branch").alias("to_branch"), F.col("landed_at").alias("moved_at"))
+
+
+def unbilled_treatments(h_treatments: DataFrame, h_appointments: DataFrame, h_billing: DataFrame,
+                        costs: DataFrame) -> DataFrame:
+    """The latest row of each treatment that no bill refers to, with patient and expected cost.
+
+    ``costs`` holds the average cost per treatment type.
+    """
+    def latest(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+        last = F.max_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("_last")
+        return rows.where(F.col(key).isNotNull()).groupBy(key).agg(last).select(key, "_last.*")
+
+    billed = h_billing.select("treatment_id").where(F.col("treatment_id").isNotNull())
+    open_rows = h_treatments.join(billed, "treatment_id", "left_anti")
+    treatments = latest(open_rows, "treatment_id", ["appointment_id", "treatment_type", "treatment_date"])
+    patients = latest(h_appointments, "appointment_id", ["patient_id"])
+    expected = costs.select(F.col("treatment_type").alias("_type"), F.col("avg_treatment_cost").cast("decimal(10,2)").alias("expected_cost"))
+    return treatments.join(patients, "appointment_id", "left").join(
+        expected, F.col("treatment_type").eqNullSafe(F.col("_type")), "left",
+    ).select("treatment_id", "appointment_id", "patient_id", "treatment_type", "treatment_date", "expected_cost")
+
+
 def branch_monthly_load(h_doctors: DataFrame, h_appointments: DataFrame) -> DataFrame:
     """Appointments, completed visits and distinct patients per hospital branch and month.
 

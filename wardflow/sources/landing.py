@@ -56,6 +56,11 @@ def _path_prefix(root: str) -> str:
     return "/" + bare.strip("/") + "/"
 
 
+def decoded_uri(uri: Column) -> Column:
+    """A file URI with its percent codes decoded; a plus sign in a file name stays one."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(file_path: Column, root: str) -> Column:
     """A file URI made relative to ``root``: ``file:/x/root/landing/a.csv`` -> ``landing/a.csv``."""
     prefix = _path_prefix(root)
@@ -63,22 +68,13 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.when(at > 0, F.substr(file_path, at + F.lit(len(prefix)))).otherwise(file_path)
 
 
-LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-LISTING_DEFAULT = "10000"
-
-
 def prepare_session(spark: SparkSession) -> None:
     """Settings the landing reads rely on.
 
     CSV column pruning is turned off so that a ragged line fails its load
-    even when a query reads only some columns.  A landing zone has one
-    folder per delivery day, and Spark lists folders in parallel with one
-    task per folder; unless the session chose its own value, listing uses
-    at most twice the default parallelism.
+    even when a query reads only some columns.
     """
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    if spark.conf.get(LISTING_PARALLELISM, LISTING_DEFAULT) == LISTING_DEFAULT:
-        spark.conf.set(LISTING_PARALLELISM, str(2 * spark.sparkContext.defaultParallelism))
 
 
 def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, **options: str) -> DataFrame:
@@ -128,7 +124,7 @@ def _with_load_columns(df: DataFrame, spec: Entity, root: str) -> DataFrame:
     lined = tagged.mapInPandas(number_lines, _line_schema(spec))
     return lined.select(
         *spec.columns,
-        relative_path(F.col("_fp"), root).alias("src_file"),
+        relative_path(decoded_uri(F.col("_fp")), root).alias("src_file"),
         "src_line",
         "landed_at",
     )
