@@ -24,7 +24,7 @@ from wardflow.llm.graph import components
 from wardflow.llm.tables import parts_for, read_table, saved, slices
 from wardflow.session import work_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BUCKET_TEXT_BYTES = 24 << 20
 # Sets of a block, and n-grams in all of them.
 BLOCK_SETS, BLOCK_NGRAMS = 1024, 1_000_000
@@ -239,7 +239,7 @@ def near_equal_groups(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, parts = Ngrams(n), Parts(percent)
-        for batch in slices(batches, "text", 4 * SLICE_BYTES):
+        for batch in slices(batches, "text", 8 * SLICE_BYTES):
             sets = {set_id(s): s for part in slices([batch], "text", SLICE_BYTES) for s in grams.sets(part.column("text")) if len(s)}
             if sets:
                 signed = [parts.signatures(s) for s in sets.values()]
