@@ -28,6 +28,8 @@ SLICE_BYTES = 1 << 20
 BUCKET_TEXT_BYTES = 24 << 20
 # Sets of a block, and n-grams in all of them.
 BLOCK_SETS, BLOCK_NGRAMS = 1024, 1_000_000
+# The same for small families that one group of rows holds together.
+SHARED_SETS, SHARED_NGRAMS = 256, 250_000
 # N-grams that more sets than this have are multiplied as dense columns.
 DENSE = 24
 # Parts with fewer n-grams are kept back where the others suffice.
@@ -263,7 +265,8 @@ def near_equal_groups(
     extent = members.groupBy(F.col("family").alias("of")).agg(F.count("*").alias("members"), F.sum("size").alias("grams"))
     blocks = F.ceil(F.greatest(F.col("members") / BLOCK_SETS, F.col("grams") / BLOCK_NGRAMS)).cast("long").alias("blocks")
     extent = saved(spark, extent.where("members > 1").select("of", blocks), folder, "extent")
-    groups = max(1, (members.agg(F.sum("size")).first()[0] or 0) // BLOCK_NGRAMS)
+    count, size = members.agg(F.count("*"), F.sum("size")).first()
+    groups = max(1, count // SHARED_SETS, (size or 0) // SHARED_NGRAMS)
     wanted = members.join(extent, F.col("family") == F.col("of")).select("first", "set_id", "family", "blocks")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
