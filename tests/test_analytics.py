@@ -57,3 +57,16 @@ def test_amount_at_exactly_the_limit_is_no_outlier(spark):
     pairs = spark.createDataFrame([(f"B{i}", f"T{i}", "MRI", a) for i, a in enumerate(amounts)], "bill_id string, treatment_id string, treatment_type string, a string")
     flagged = billed_amount_outliers(pairs.selectExpr("*", "cast(a as decimal(10,2)) as amount"))
     assert [str(r["amount"]) for r in flagged.collect()] == ["10.46"]
+
+
+def test_checked_rows_hold_every_raw_row_once(spark):
+    from wardflow.operators.quality import checked_rows
+    from wardflow.schemas import ENTITIES
+
+    # Made-up bills: one clean, one with an unreadable date, one with an unreadable amount.
+    names = ENTITIES["billing"].columns
+    values = [{"bill_id": "B1", "bill_date": "01/05/2023", "amount": "12.50"}, {"bill_id": "B2", "bill_date": "soon", "amount": "1"},
+              {"bill_id": "B3", "bill_date": "02/05/2023", "amount": "free"}]
+    raw = spark.createDataFrame([tuple(v.get(n) for n in names) for v in values], ", ".join(f"{n} string" for n in names))
+    rows = {(r["passed"], r["bill_id"], r["column_name"], r["raw_value"]) for r in checked_rows(raw, "billing").collect()}
+    assert rows == {(True, "B1", None, None), (False, None, "bill_date", "soon"), (False, None, "amount", "free")}

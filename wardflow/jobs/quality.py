@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from wardflow.jobs.reference_sql import RULES_SQL, WITH_ANALYTICS
 from wardflow.operators import quality, versions
 from wardflow.operators.aggregates import value_counts
 from wardflow.plans.analytics import DOCTOR_ATTRIBUTES, PATIENT_ATTRIBUTES
-from wardflow.plans.layers import Lakehouse, for_each_entity
+from wardflow.plans.layers import for_each_entity
 from wardflow.schemas import APPOINTMENTS, ENTITIES, REFERENCES
 from wardflow.session import work_dir
 
@@ -61,30 +63,28 @@ def distinct_spellings(spark: SparkSession, data_dir: str, table: str = "billing
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits each raw entity into rows that load cleanly and a quarantine of failing rows.
 
-    Each raw row is cleaned once per pass, and the cleaned value is reused by
-    the conversion and width tests; one pass writes failing rows with their
-    first failing column to a quarantine table (a small, filtered output),
-    the other writes passing rows to the harmonized layer.  Rows of
-    both parts are counted per entity into ``quarantine_counts``.  Returns
-    the quarantine table.
+    Each table is read, cleaned and written once, partitioned by whether a row
+    passed: ``checked/<entity>/passed=true`` holds the cleaned rows that go on
+    to the harmonized layer, ``passed=false`` the quarantine with the first
+    failing column.  The rows of both parts are counted per entity into
+    ``quarantine_counts``.  Returns the quarantine of all entities.
     """
-    home = Lakehouse(work_dir(spark, "validate"))
-
-    def split(entity: str) -> None:
-        tagged = quality.tag_failures(raw(spark, data_dir, entity), entity)
-        quality.quarantine_rows(tagged, entity).write.mode("overwrite").parquet(f"{home.root}/quarantine/{entity}")
-        quality.passing_rows(tagged, entity).write.mode("overwrite").parquet(home.path("harmonized", entity))
-
-    for_each_entity(split, tuple(ENTITIES))
-    counts = None
-    for entity in ENTITIES:
-        part = spark.read.parquet(home.path("harmonized", entity)).agg(F.count(F.lit(1)).alias("passed")).select(
-            F.lit(entity).alias("entity"), "passed",
-            spark.read.parquet(f"{home.root}/quarantine/{entity}").agg(F.count(F.lit(1))).scalar().alias(
-                "quarantined"))
-        counts = part if counts is None else counts.unionByName(part)
-    counts.write.mode("overwrite").parquet(f"{home.root}/quarantine_counts")
-    return spark.read.parquet(*[f"{home.root}/quarantine/{e}" for e in ENTITIES])
+    root = work_dir(spark, "validate")
+
+    checked = {}
+
+    def check(entity: str) -> None:
+        rows = quality.checked_rows(raw(spark, data_dir, entity), entity)
+        rows.write.partitionBy("passed").parquet(f"{root}/checked/{entity}")
+        checked[entity] = spark.read.schema(rows.schema).parquet(f"{root}/checked/{entity}")
+
+    for_each_entity(check, tuple(ENTITIES))
+    counts = [checked[entity].agg(F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("quarantined"))
+              .select(F.lit(entity).alias("entity"), "passed", "quarantined") for entity in ENTITIES]
+    reduce(DataFrame.unionByName, counts).write.parquet(f"{root}/quarantine_counts")
+    failing = [checked[entity].where(~F.col("passed")).select(
+        F.lit(entity).alias("entity"), "src_file", "src_line", "column_name", "raw_value") for entity in ENTITIES]
+    return reduce(DataFrame.unionByName, failing)
 
 
 def dedup_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,28 +98,21 @@ def tag_failures(raw: DataFrame, entity: str) -> DataFrame:
     return staged.withColumn("_fail", expr)
 
 
-def passing_rows(tagged: DataFrame, entity: str) -> DataFrame:
-    """Cleaned rows of the tagged rows that load without error, in the typed layout with load columns."""
-    spec = ENTITIES[entity]
-    keep = [c for c in LOAD_COLUMNS if c in tagged.columns]
-    return tagged.where(F.col("_fail").isNull()).select(
-        *[F.col(f"_clean_{c.name}").cast(c.dtype).alias(c.name) for c in spec.typed], *keep)
-
-
-def quarantine_rows(tagged: DataFrame, entity: str) -> DataFrame:
-    """Failing rows: entity, source file and line, first failing column and its raw text."""
-    value_of = F.create_map(*[x for c in ENTITIES[entity].columns
-                              for x in (F.lit(c), F.col(c).cast("string"))])
-    return tagged.where(F.col("_fail").isNotNull()).select(
-        F.lit(entity).alias("entity"), "src_file", "src_line",
-        F.col("_fail").alias("column_name"), value_of[F.col("_fail")].alias("raw_value"),
-    )
-
+def checked_rows(raw: DataFrame, entity: str) -> DataFrame:
+    """Every raw row once, cleaned in the typed layout with load columns, and whether it ``passed``.
 
-def split_valid(raw: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
-    """(cleaned passing rows, quarantine rows) of one entity; together they cover every raw row once."""
+    A failing row has no cleaned values, but its first failing column
+    (``column_name``) and that column's raw text (``raw_value``).
+    """
+    spec = ENTITIES[entity]
     tagged = tag_failures(raw, entity)
-    return passing_rows(tagged, entity), quarantine_rows(tagged, entity)
+    passed = F.col("_fail").isNull()
+    value_of = F.create_map(*[x for c in spec.columns for x in (F.lit(c), F.col(c).cast("string"))])
+    return tagged.select(
+        *[F.when(passed, F.col(f"_clean_{c.name}").cast(c.dtype)).alias(c.name) for c in spec.typed],
+        *[c for c in LOAD_COLUMNS if c in tagged.columns],
+        F.col("_fail").alias("column_name"), F.when(~passed, value_of[F.col("_fail")]).alias("raw_value"), passed.alias("passed"),
+    )
 
 
 def duplicate_ids(raw_tables: dict[str, DataFrame]) -> DataFrame:
