@@ -21,8 +21,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-equal ones."""
-    groups = ngram_join.near_equal_groups(spark, docs, work_dir(spark, "near-copies"))
+    """Keeps the document with the smallest id of each group that shares four fifths of its 5-word shingles."""
+    groups = ngram_join.near_equal_groups(spark, docs, work_dir(spark, "near-copies"), n=5, percent=80)
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
     return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
 

@@ -14,3 +14,11 @@ def test_stages_keep_the_columns_and_drop_what_they_should(spark, sf001):
             assert docs.columns == columns
     assert counts[0] > counts[1] > counts[2] == counts[3] > counts[4] > 0.5 * counts[0]
     assert docs.select("doc_id").distinct().count() == last.count()
+
+
+def test_near_copies_share_four_fifths_of_their_shingles(spark):
+    # Made-up texts: changing one of 50 words leaves 41 of 51 distinct 5-word shingles, two apart 36 of 56.
+    words = [f"w{i}" for i in range(50)]
+    changed = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(2, changed()), (5, changed(20)), (9, changed(10, 30))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [2, 9]

@@ -12,6 +12,7 @@ runs within families, large ones cut into blocks.
 from __future__ import annotations
 
 import bisect
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,9 +36,6 @@ DENSE = 24
 # Parts with fewer n-grams are kept back where the others suffice.
 SMALL_PART = 3
 
-# Sketches of sets that link differ in more bits than this with a chance of a few in a billion.
-SKETCH_BITS_APART = 20
-
 _random = np.random.default_rng(20_011)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[0x41:0x5B] = _BYTE[0x61:0x7B]
@@ -95,6 +93,14 @@ class Ngrams:
         return out
 
 
+def bits_apart(percent: int) -> int:
+    """Sketches of sets that link differ in more bits than this with a chance of a few in a billion."""
+    differs, chance, bits = (100 - percent) / 200, 0.0, 64
+    while bits and (chance := chance + math.comb(64, bits) * differs**bits * (1 - differs) ** (64 - bits)) < 5e-9:
+        bits -= 1
+    return bits
+
+
 def set_id(own: np.ndarray) -> int:
     """One number for a whole set, as a signed long."""
     return int(spread(spread(own ^ _PLACE[60]).sum(keepdims=True) + np.uint64(len(own))).view(np.int64)[0])
@@ -153,8 +159,8 @@ def forest(near: np.ndarray) -> Iterator[tuple[int, int]]:
     yield from ((i, int(r)) for i, r in enumerate(label) if i != r)
 
 
-def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, few: int = 16, block: int = 1024) -> np.ndarray:
-    """Distinct pairs of nodes that share a group and have similar sketches, enough to connect all such pairs."""
+def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, apart: int, few: int = 16, block: int = 1024) -> np.ndarray:
+    """Distinct pairs of nodes that share a group and whose sketches differ in `apart` bits at most, enough to connect all such pairs."""
     order = np.lexsort((node, group))
     group, node, sketches = group[order], node[order], sketches[order]
     again = np.concatenate([[False], (group[1:] == group[:-1]) & (node[1:] == node[:-1])]) if len(group) else np.zeros(0, bool)
@@ -166,14 +172,14 @@ def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, few: i
     g, v, s = group[small], node[small], sketches[small]
     for k in range(1, few):
         same = np.flatnonzero(g[k:] == g[:-k])
-        same = same[np.bitwise_count(s[same] ^ s[same + k]) <= SKETCH_BITS_APART]
+        same = same[np.bitwise_count(s[same] ^ s[same + k]) <= apart]
         out.append(np.stack([v[same], v[same + k]], axis=1))
     for begin, n in zip(begins[size > few], size[size > few], strict=True):
         blocks = [np.arange(i, min(i + block, begin + n)) for i in range(begin, begin + n, block)]
         for i, one in enumerate(blocks):
             for other in blocks[i + 1:] or [one[:0]]:
                 both = np.concatenate([one, other])
-                near = np.bitwise_count(sketches[both][:, None] ^ sketches[both][None, :]) <= SKETCH_BITS_APART
+                near = np.bitwise_count(sketches[both][:, None] ^ sketches[both][None, :]) <= apart
                 ties = np.array([*forest(near)], np.int64).reshape(-1, 2)
                 out.append(node[both[ties]])
     return np.unique(np.concatenate(out), axis=0)
@@ -229,7 +235,7 @@ def near_equal_groups(
     sets are told apart by 64-bit hashes.
     """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    buckets = parts_for(rows, "text", BUCKET_TEXT_BYTES)
+    buckets, apart = parts_for(rows, "text", BUCKET_TEXT_BYTES), bits_apart(percent)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Ngrams(n)
@@ -251,7 +257,7 @@ def near_equal_groups(
                 yield deal(signature % np.uint64(buckets), [signature, node, sketches])
 
     def tie(packed: pa.Table) -> pa.Table:
-        pairs = candidates(*dealt(packed, ["<u8", "<i8", "<u8"]))
+        pairs = candidates(*dealt(packed, ["<u8", "<i8", "<u8"]), apart)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     measured = saved(spark, rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), folder, "sets")
