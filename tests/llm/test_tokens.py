@@ -2,9 +2,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, models, normalizers, pre_tokenizers, trainers
 
 from wardflow.llm import packing, token_store
 from wardflow.llm.tokens import Encoder
@@ -12,14 +13,12 @@ from wardflow.llm.tokens import Encoder
 # Made-up texts with every kind of gap between words.
 TEXTS = [
     "", None, " a", "a ", "a  b\n\nc", "x y z", "it's  'til we'll\tgo", "é e ́x", "<|endoftext|> hi", "\n", " ",
-    "foo\r\nbar baz\x1cq w", "ünï co", "word, word. word!! 12a, 3.4", "long " * 3000, "same text", "same text",
+    "foo\r\nbar baz\x1cq w", "ünï co", "word, word. word!! 12a, 3.4", "see <|endoftext|> here", "long " * 3000, "same text", "same text",
 ]
 
 
 def whole(path, text):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [1]
 
 
 def frame(spark, rows):
@@ -28,14 +27,28 @@ def frame(spark, rows):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_encode_like_whole_texts(name):
-    import pyarrow as pa
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     ids, starts = Encoder(path).encode(pa.array(TEXTS))
     for i, text in enumerate(TEXTS):
         assert ids[starts[i]:starts[i + 1]].tolist() == whole(path, text)[:-1], text
 
 
+@pytest.mark.parametrize("normalizer", [None, normalizers.Lowercase()])
+def test_added_tokens_in_a_text_keep_their_ids(tmp_path, normalizer):
+    tokenizer, path = Tokenizer(models.BPE()), str(tmp_path / "small.json")
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    if normalizer:
+        tokenizer.normalizer = normalizer
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    tokenizer.train_from_iterator(["see the end of text here"] * 9, trainers.BpeTrainer(special_tokens=["<|endoftext|>"], initial_alphabet=alphabet, show_progress=False))
+    tokenizer.add_tokens([AddedToken("[a, b]", normalized=True), AddedToken("<gap>", lstrip=True, rstrip=True), "  "])
+    tokenizer.save(path)
+    texts = ["see <|endoftext|> here", "see [a, b] here", "see [A, B] here", "see <gap> here", "see  here", "see here", None]
+    ids, starts = Encoder(path).encode(pa.array(texts))
+    assert tokenizer.token_to_id("<|endoftext|>") in ids[:starts[1]]
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:], strict=False)] == [whole(path, t)[:-1] for t in texts]
+
+
 def test_perfect_hash_numbers_all_keys():
     keys = np.unique(np.random.default_rng(3).integers(-(2**62), 2**62, 5000))
     hashed = token_store.PerfectHash.build(keys)

@@ -5,11 +5,14 @@ by itself; letters and punctuation are apart as well.  Corpora repeat most words
 so a batch of texts is cut before each single space or line break between two
 visible characters and between a letter and a punctuation mark, and only
 pieces that this worker has not met lately go through the tokenizer.  The ids
-are those of encoding the whole text.
+are those of encoding the whole text.  A tokenizer looks for its added tokens,
+such as an end-of-text mark, before it cuts, so texts that hold one stay whole.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +29,8 @@ _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B,
 _WIDE_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200F}\\x{2028}-\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}\\x{0300}-\\x{036F}]"
 
 _CACHE_ENTRIES = 1_000_000
+# Texts that are encoded whole are long, so the ids are bounded as well.
+_CACHE_IDS = 8_000_000
 
 
 class Encoder:
@@ -35,7 +40,12 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Added tokens of white space alone are never cut.
+        added = [t for t in self.tokenizer.get_added_tokens_decoder().values() if t.content.strip() or t.lstrip or t.rstrip or t.single_word]
+        self.added = "|".join(re.escape(t.content) for t in added)
+        # Some are looked for in the normalised text.
+        self.normalizer = self.tokenizer.normalizer if any(t.normalized for t in added) else None
+        self.normal = "|".join(re.escape(self.normalizer.normalize_str(t.content)) for t in added if t.normalized) if self.normalizer else ""
         self._forget()
 
     @classmethod
@@ -68,6 +78,16 @@ class Encoder:
             self.used += len(flat)
             self.places.update(zip(some, range(n, n + len(some)), strict=True))
 
+    def _uncut(self, texts: pa.Array) -> np.ndarray:
+        """Numbers of the texts with rare white space, combining marks or added tokens, which are encoded whole."""
+        holds = lambda some, what: pc.match_substring_regex(some, what).to_numpy(zero_copy_only=False)
+        found = holds(texts, _WIDE_SPACE)
+        if self.added:
+            found = found | holds(texts, self.added)
+        if self.normal:
+            found = found | holds(pa.array([self.normalizer.normalize_str(x) for x in texts.to_pylist()], pa.large_string()), self.normal)
+        return np.flatnonzero(found)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts after one another, and where each text begins in them (one more at the end).
 
@@ -84,8 +104,7 @@ class Encoder:
         cut[1:] &= visible[:-1]
         cut[:-1] &= visible[1:]
         cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
-        # Texts with rare white space or combining marks are encoded whole.
-        for i in np.flatnonzero(pc.match_substring_regex(texts, _WIDE_SPACE).to_numpy(zero_copy_only=False)):
+        for i in self._uncut(texts):
             cut[offsets[i]:offsets[i + 1]] = False
         cut[:offsets[0]] = False
         cut[offsets[-1]:] = False
@@ -96,7 +115,7 @@ class Encoder:
         ).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.places]
-        if len(self.places) + len(new) > _CACHE_ENTRIES:
+        if len(self.places) + len(new) > _CACHE_ENTRIES or self.used > _CACHE_IDS:
             self._forget()
             new = distinct
         self._learn(new)
