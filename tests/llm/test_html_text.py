@@ -24,6 +24,15 @@ def test_untrained_model_reads_marked_pages(spark):
     assert html_text.extract(pages.limit(0), model).count() == 0
 
 
+def test_a_head_without_an_end_tag_ends_where_the_body_begins():
+    page, model = PAGE.replace("{0}", "article"), html_text.Potentials({})
+    for end in ("<body>", "", "</title><body>", "<template><div>no</div></template><body>"):
+        assert model.texts([page.replace("</head><body>", end)], {}) == [TEXT], end
+    words = "Enough words to read like a paragraph of an article, without any body tag."
+    for page in (f"<head><title>T</title>{words}", f"<head><title>T</title><b>{words}</b>"):
+        assert [text for _, text in html_text.Tree(page).blocks] == [words]
+
+
 def test_learns_from_marked_pages_and_reads_others(spark):
     pages = spark.createDataFrame([(PAGE.replace("{0}", "article"),)] * 30, "html string")
     other = re.sub("</?article>", lambda m: m[0].replace("article", "div"), PAGE.replace("{0}", "article"))

@@ -30,6 +30,8 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 UNSEEN = {"script", "style", "template", "noscript", "title", "head", "svg", "textarea", "select", "object", "iframe"}
+# What can stand in a head; anything else ends it, even without an end tag.
+HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements that hold something other than the article, and words in class, id or role that say so.
 EXTRA_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "input", "label", *UNSEEN}
 EXTRA_WORDS = {
@@ -54,6 +56,8 @@ class Tree(HTMLParser):
         self.blocks: list[tuple[int, str]] = []
         self.stack: list[tuple[str, int]] = [("#page", 0)]
         self.unseen = self.links = 0
+        # Place of an open head on the stack.
+        self.head = 0
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -67,7 +71,18 @@ class Tree(HTMLParser):
                 self.length[self.stack[-1][1]] += len(joined)
             self.text = []
 
+    def close_from(self, depth: int) -> None:
+        """Closes the element at this place on the stack and all in it."""
+        self.unseen -= sum(t in UNSEEN for t, _ in self.stack[depth:])
+        del self.stack[depth:]
+        if depth <= self.head:
+            self.head = 0
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        # A template may hold any element, also in a head.
+        if self.head and tag not in HEAD and all(t != "template" for t, _ in self.stack[self.head:]):
+            self.flush()
+            self.close_from(self.head)
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -87,6 +102,8 @@ class Tree(HTMLParser):
         if tag not in VOID:
             self.stack.append((tag, len(self.tags) - 1))
             self.unseen += tag in UNSEEN
+            if tag == "head" and not self.head:
+                self.head = len(self.stack) - 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # HTML ignores the slash: only void elements have no end tag.
@@ -100,10 +117,11 @@ class Tree(HTMLParser):
         self.links = 0
         depth = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i][0] == tag), 0)
         if depth:
-            self.unseen -= sum(t in UNSEEN for t, _ in self.stack[depth:])
-            del self.stack[depth:]
+            self.close_from(depth)
 
     def handle_data(self, data: str) -> None:
+        if self.head == len(self.stack) - 1 and self.head and data.strip():
+            self.close_from(self.head)
         if not self.unseen:
             self.text.append(data)
             if self.links:
