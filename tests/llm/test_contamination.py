@@ -50,16 +50,19 @@ def test_occurrences_match_a_word_by_word_search(spark):
 
 def test_a_benchmark_in_several_automata_finds_the_same(spark, monkeypatch):
     docs, items = tables(spark)
-    docs = docs.dropDuplicates(["doc_id"])
+    docs = docs.unionByName(docs.where("doc_id IS NULL"))
     one = found(contamination.find_benchmark_text(docs, items))
+    spans = lambda: sorted(map(str, contamination.find_benchmark_text(docs, items).collect()))
+    before = spans()
     monkeypatch.setattr(contamination, "AUTOMATON_BYTES", 60)
     assert found(contamination.find_benchmark_text(docs, items)) == one
+    assert spans() == before and len(one) == len(DOCS) + 1
 
 
 def test_spans_point_into_the_original_text():
     automaton = contamination.automaton_of(contamination.item_windows([("1", "short item")], 13))
     text = "é, A short -- ITEM! here"
-    *_, spans = contamination.scan(text, automaton)
+    spans = contamination.byte_spans(text, contamination.search(text, automaton)[2])
     assert [text.encode()[a:b].decode() for a, b in spans] == ["short -- ITEM"]
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from wardflow.llm.tables import parts_for, read_table
 
@@ -23,8 +24,10 @@ from wardflow.llm.tables import parts_for, read_table
 NORMAL = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)
 )
-# Normalised benchmark text that one automaton may hold; more items take several.
-AUTOMATON_BYTES = 8 << 20
+# Benchmark text that one automaton may hold, which takes some 500 times the memory; more items take several.
+AUTOMATON_BYTES = 1 << 20
+# Documents that a task holds while several automata read them in turn.
+HELD_BYTES = 64 << 20
 
 HITS = "key long, n_words long, items array<string>, words array<struct<first:int,last:int>>, spans array<struct<begin:int,end:int>>"
 
@@ -51,11 +54,21 @@ def automaton_of(windows: dict[str, list[str]]) -> ahocorasick.Automaton:
     return automaton
 
 
-def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[str], list[tuple[int, int]], list[tuple[int, int]]]:
-    """Words in a text, items found, and the ranges of words and of UTF-8 bytes that they cover (both without overlaps)."""
-    raw = (text or "").encode()
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted ranges without overlaps that cover the same words."""
+    out: list[tuple[int, int]] = []
+    for first, last in sorted(ranges):
+        if out and first <= out[-1][1] + 1:
+            out[-1] = (out[-1][0], max(last, out[-1][1]))
+        else:
+            out.append((first, last))
+    return out
+
+
+def search(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, set[str], list[tuple[int, int]]]:
+    """Words in a text, items found, and the ranges of words that they cover."""
     # One character a byte, so places in the normalised text are easy to count.
-    words = raw.translate(NORMAL).split()
+    words = (text or "").encode().translate(NORMAL).split()
     found, ranges = set(), []
     if words and len(automaton):
         line = b" " + b" ".join(words) + b" "
@@ -66,64 +79,83 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[
             last = int(np.searchsorted(ends, end)) - 1
             found.update(owners)
             ranges.append((last - count + 1, last))
+    return len(words), found, merged(ranges)
+
+
+def byte_spans(text: str | None, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The UTF-8 bytes of a text that ranges of its words cover."""
     if not ranges:
-        return len(words), [], [], []
-    merged: list[tuple[int, int]] = []
-    for first, last in sorted(ranges):
-        if merged and first <= merged[-1][1] + 1:
-            merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
-        else:
-            merged.append((first, last))
-    inside = np.frombuffer(raw.translate(NORMAL), np.uint8) != 0x20
+        return []
+    inside = np.frombuffer((text or "").encode().translate(NORMAL), np.uint8) != 0x20
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))).reshape(-1, 2)
-    return len(words), sorted(found), merged, [(int(edges[a][0]), int(edges[b][1])) for a, b in merged]
+    return [(int(edges[a][0]), int(edges[b][1])) for a, b in ranges]
+
+
+def held(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Neighbouring batches together, up to about `max_bytes`."""
+    some: list[pa.RecordBatch] = []
+    for batch in batches:
+        some.append(batch)
+        if sum(b.nbytes for b in some) >= max_bytes:
+            yield some
+            some = []
+    if some:
+        yield some
 
 
 def find_benchmark_text(
     documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-    item: str = "item_id", item_text: str = "text", window: int = 13,
+    item: str = "item_id", item_text: str = "text", window: int = 13, keep: bool = False,
 ) -> DataFrame:
     """One row per document: its word count, the items found in it, and where.
 
     Items without words or without an id are left out; a null text has no
     words.  Repeated documents and items are judged row by row.  An
     automaton holds a bounded amount of benchmark text; a larger benchmark is
-    split by item, and the parts' findings are joined by document.
+    split by item, and its automata read each text one after another.  With
+    `keep`, the columns text and row (all other columns of the input row)
+    follow.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("string").alias("text")).dropna()
     parts = parts_for(items, "text", AUTOMATON_BYTES)
-    rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    spark = documents.sparkSession
-    scans = []
+    columns = [F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")]
+    result = StructType.fromDDL(HITS)
+    if keep:
+        columns.append(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text]).alias("row"))
+    rows = documents.select(*columns)
+    if keep:
+        result = result.add("text", StringType()).add(rows.schema["row"])
+    shared = []
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).collect()
-        shared = spark.sparkContext.broadcast(item_windows([(r["item"], r["text"]) for r in some], window))
-
-        def read(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            automaton = automaton_of(shared.value)
-            for batch in batches:
-                n, found, words, spans = zip(*[scan(x.as_py(), automaton) for x in batch.column("text")], strict=True) if batch.num_rows else ((),) * 4
+        shared.append(documents.sparkSession.sparkContext.broadcast([(r["item"], r["text"]) for r in some]))
+    held_bytes = HELD_BYTES if parts > 1 else 0
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = None
+        for some in held(batches, held_bytes):
+            found = [[(0, set(), [])] * b.num_rows for b in some]
+            for part in shared:
+                if automaton is None or parts > 1:
+                    # The one before goes first, so that only one is in memory.
+                    automaton = None
+                    automaton = automaton_of(item_windows(part.value, window))
+                for batch, known in zip(some, found, strict=True):
+                    for i, x in enumerate(batch.column("text")):
+                        n, names, ranges = search(x.as_py(), automaton)
+                        known[i] = (n, known[i][1] | names, known[i][2] + ranges)
+            for batch, known in zip(some, found, strict=True):
+                words = [merged(k[2]) for k in known]
+                spans = [byte_spans(x.as_py(), w) if w else [] for x, w in zip(batch.column("text"), words, strict=True)]
                 pair = lambda a, b: pa.list_(pa.struct([(a, pa.int32()), (b, pa.int32())]))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("key"), pa.array(n, pa.int64()), pa.array(found, pa.list_(pa.string())),
+                    batch.column("key"), pa.array([k[0] for k in known], pa.int64()), pa.array([sorted(k[1]) for k in known], pa.list_(pa.string())),
                     pa.array([[{"first": a, "last": b} for a, b in x] for x in words], pair("first", "last")),
                     pa.array([[{"begin": a, "end": b} for a, b in x] for x in spans], pair("begin", "end")),
-                ], names=["key", "n_words", "items", "words", "spans"])
-
-        scans.append(rows.mapInArrow(read, HITS))
-    return scans[0] if parts == 1 else _joined(scans)
-
-
-def _joined(scans: list[DataFrame]) -> DataFrame:
-    """Puts together what several automata found; repeated rows of a document become one."""
-    both = scans[0]
-    for more in scans[1:]:
-        both = both.unionByName(more)
-    return both.groupBy("key").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.flatten(F.collect_list("words"))).alias("words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
+                    *([batch.column("text"), batch.column("row")] if keep else []),
+                ], names=result.names)
+
+    return rows.mapInArrow(read, result)
 
 
 def covered_words() -> Column:
