@@ -59,6 +59,25 @@ def test_removes_what_earlier_documents_hold(spark, monkeypatch, rows, group_byt
     assert sorted(r["row"]["spans"] for r in got) == list(range(len(rows)))
 
 
+def test_a_very_common_passage_is_spread_over_many_indexes(spark, monkeypatch):
+    # Made-up texts: one passage in all of them, each time between other words.
+    rng, plain = random.Random(7), repeats.earliest
+    own = lambda: "".join(rng.choice("abcdefgh ") for _ in range(60))
+    passage = own() + own()
+    rows = [(i // 2 * 5 % 997, own() + passage + own()) for i in range(600)] + [(None, own() + passage), (3, passage[9:70] + own() + passage)]
+
+    def small(text, docs, length):
+        assert len(text) < 12_000
+        return plain(text, docs, length)
+
+    monkeypatch.setattr(repeats, "earliest", small)
+    monkeypatch.setattr(repeats, "HOT_SEGMENTS", 40, raising=False)
+    monkeypatch.setattr(repeats, "GROUP_TEXT_BYTES", 12_000)
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    have = [(r["doc_id"], r["n_bytes"], [x for s in r["spans"] for x in (s["begin"], s["end"])], bytes(r["kept"])) for r in got]
+    assert sorted(have, key=str) == by_hand(rows, 50)
+
+
 def test_index_is_shorter_than_a_repetitive_text():
     text = np.frombuffer(b"".join(bytes([66 + i]) + b"the same passage again and again" + b"\0" for i in range(50)), np.uint8).astype(np.int64)
     index = repeats.RunIndex(text)

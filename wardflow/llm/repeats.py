@@ -9,7 +9,9 @@ of the wanted length that are equal.
 
 To spread the work, every window of that length is named by the smallest hash
 of the short strings in it.  Equal windows have equal names, so windows with a
-name that occurs once need no index, and the others meet by name.
+name that occurs once need no index, and the others meet by name.  Where a very
+common passage begins or ends, too many different texts share a name; their
+windows meet one by one, each by a hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
@@ -30,9 +33,11 @@ GROUP_TEXT_BYTES = 8 << 20
 # Buckets in which windows meet by name, for each group of texts; indexing takes more memory than reading.
 BUCKETS_PER_GROUP = 2
 SLICE_BYTES = 1 << 20
+# Different segments with one name that may meet in one index.
+HOT_SEGMENTS = 1 << 15
 # Length of the strings whose hashes name a window.
 SEED = 24
-NAMES = "to long, source long, names binary"
+NAMES = "to long, source long, names binary, many binary"
 SEGMENTS = "to long, source long, ids binary, docs binary, sizes binary, text binary, length long"
 MATCHES = "to long, ids binary, begins binary, ends binary, docs binary"
 LAST = np.iinfo(np.int64).max
@@ -90,6 +95,14 @@ class Windows:
         return np.searchsorted(offsets, begins, "right") - 1 + number, begins + base, count, least[begins], content
 
 
+def window_ids(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` bytes from each place on."""
+    total = np.zeros(len(at), np.uint64)
+    for i in range(length):
+        total = total * np.uint64(_BASE) + _VALUE[data[at + i]]
+    return spread(total)
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in sorted order; doubles the compared length for those still equal."""
     n, width = len(text), 7
@@ -169,7 +182,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     in a document with a smaller key; strings are judged on the input texts.
     A null text counts as empty.  Rows with the same key don't remove each
     other's text.  A null key comes after all others.  Strings are named by
-    64-bit hashes and compared as bytes.
+    64-bit hashes and compared as bytes, those of very common names by hash.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
     plain = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"),
@@ -193,7 +206,12 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     def name(table: pa.Table) -> pa.Table:
         data, offsets, docs = opened(table)
-        number, _, _, names, _ = Windows(length).segments(data, offsets)
+        number, _, _, names, ids = Windows(length).segments(data, offsets)
+        # Names once more for each further segment that has them.
+        order = np.lexsort((ids, names))
+        again, ids = names[order], ids[order]
+        again = again[1:][(again[1:] == again[:-1]) & (ids[1:] != ids[:-1])]
+        again = again[np.argsort(again % spread_out, kind="stable")]
         order = np.lexsort((docs[number], names % spread_out, names))
         names, number = names[order], docs[number][order]
         begin = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])) if len(names) else np.zeros(0, np.int64)
@@ -203,39 +221,90 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         to = (names % spread_out).astype(np.int64)
         order = np.lexsort((shared, to))
         to, names, shared = to[order], names[order], shared[order]
+        further = lambda t: again[slice(*np.searchsorted(again % spread_out, np.array([t, t + 1], np.uint64)))]
         rows = [(int(to[a]), names[a:b], shared[a:b]) for a, b in runs(to)]
         source = table.column("to")[0].as_py()
         short = lambda x: (x >> np.uint64(32)).astype("<u4").tobytes()
         return pa.table({"to": pa.array([r[0] for r in rows], pa.int64()), "source": pa.array([source] * len(rows), pa.int64()),
                          # Shared names are sent twice, so that they count as repeated.
-                         "names": pa.array([short(np.concatenate([n, n[s]])) for _, n, s in rows], pa.binary())})
+                         "names": pa.array([short(np.concatenate([n, n[s]])) for _, n, s in rows], pa.binary()),
+                         "many": pa.array([short(further(r[0])) for r in rows], pa.binary())})
 
     def repeat(table: pa.Table) -> pa.Table:
-        """Tells every group which of its names occur in several documents."""
+        """Tells every group which of its names occur in several documents, and apart from them those in too many segments."""
         sent = [np.frombuffer(x, "<u4") for x in table.column("names").to_pylist()]
         names, count = np.unique(np.concatenate(sent), return_counts=True)
-        often = names[count > 1]
-        return pa.table({"to": table.column("source"), "source": table.column("to"),
-                         "names": pa.array([np.unique(x[np.isin(x, often)]).tobytes() for x in sent], pa.binary())})
+        more = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("many").to_pylist()])
+        segments = count + np.bincount(np.searchsorted(names, more), minlength=len(names))
+        told = lambda which: pa.array([np.unique(x[np.isin(x, names[which])]).tobytes() for x in sent], pa.binary())
+        hot = (count > 1) & (segments > HOT_SEGMENTS)
+        return pa.table({"to": table.column("source"), "source": table.column("to"), "names": told((count > 1) & ~hot), "many": told(hot)})
+
+    def single(data: np.ndarray, docs: np.ndarray, number: np.ndarray, begins: np.ndarray, count: np.ndarray, names: np.ndarray, ids: np.ndarray) -> list[tuple]:
+        """The different windows of segments, each with its name and the smallest and largest document it is in; the length is negative."""
+        if not len(ids):
+            return []
+        own = docs[number]
+        order = np.lexsort((own, ids))
+        edge = np.flatnonzero(np.concatenate([[True], ids[order][1:] != ids[order][:-1], [True]]))
+        first, last = order[edge[:-1]], order[edge[1:] - 1]
+        each = lambda x: np.repeat(x, count[first])
+        windows = window_ids(data, flat(begins[first], count[first]), length)
+        order = np.lexsort((windows, windows % spread_out))
+        windows = windows[order]
+        edge = np.flatnonzero(np.concatenate([[True], windows[1:] != windows[:-1]]))
+        least, most = np.minimum.reduceat(each(own[first])[order], edge), np.maximum.reduceat(each(own[last])[order], edge)
+        windows, name = windows[edge], each(names[first])[order][edge].view(np.int64)
+        to = (windows % spread_out).astype(np.int64)
+        return [(int(to[a]), packed(windows[a:b]), packed(least[a:b]), b"", packed(np.concatenate([name[a:b], most[a:b]])), int(a - b)) for a, b in runs(to)]
 
     def gather(table: pa.Table, told: pa.Table) -> pa.Table:
         data, offsets, docs = opened(table)
-        known = [np.frombuffer(n, "<u4").astype(np.uint64) | np.uint64(s) << np.uint64(32) for s, n in zip(*(told.column(c).to_pylist() for c in ("source", "names")), strict=True)]
-        number, begins, count, names, ids = Windows(length).segments(data, offsets)
-        often = np.isin(names >> np.uint64(32) | names % spread_out << np.uint64(32), np.concatenate([*known, np.zeros(0, np.uint64)]))
-        number, begins, count, names, ids = (x[often] for x in (number, begins, count, names, ids))
+        number, begins, count, names, ids = found = Windows(length).segments(data, offsets)
+        short = names >> np.uint64(32) | names % spread_out << np.uint64(32)
+
+        def named(column: str) -> tuple[np.ndarray, ...]:
+            known = [np.frombuffer(n, "<u4").astype(np.uint64) | np.uint64(s) << np.uint64(32) for s, n in zip(*(told.column(c).to_pylist() for c in ("source", column)), strict=True)]
+            which = np.isin(short, np.concatenate([*known, np.zeros(0, np.uint64)]))
+            return tuple(x[which] for x in found)
+
+        common = single(data, docs, *named("many"))
+        number, begins, count, names, ids = named("names")
         first, least = first_of(ids, docs[number])
         to = (names[first] % spread_out).astype(np.int64)
         order = np.argsort(to, kind="stable")
         first, least, to = first[order], least[order], to[order]
-        size, rows = count[first] + length - 1, []
+        size, source = count[first] + length - 1, table.column("to")[0].as_py()
+        rows = [(x[0], source, *x[1:]) for x in common]
         for a, b in runs(to):
             passage = data[flat(begins[first[a:b]], size[a:b])]
-            rows.append((int(to[a]), table.column("to")[0].as_py(), packed(ids[first[a:b]]), packed(least[a:b]), size[a:b].astype("<u4").tobytes(), packed(passage), len(passage)))
+            rows.append((int(to[a]), source, packed(ids[first[a:b]]), packed(least[a:b]), size[a:b].astype("<u4").tobytes(), packed(passage), len(passage)))
         kinds = [pa.int64()] * 2 + [pa.binary()] * 4 + [pa.int64()]
         return pa.Table.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["to", "source", "ids", "docs", "sizes", "text", "length"])
 
+    def match_single(table: pa.Table) -> list[tuple]:
+        """Names and smallest documents of windows that a later document of the asking group holds."""
+        sent, rows = [], []
+        for source, ids, docs, more, n in zip(*(table.column(c).to_pylist() for c in ("source", "ids", "docs", "text", "length")), strict=True):
+            sent.append((source, unpacked(ids, "<u8", -n), unpacked(docs, "<i8", -n), unpacked(more, "<i8", -2 * n).reshape(2, -1)))
+        if sent:
+            ids = np.concatenate([x[1] for x in sent])
+            first, least = first_of(ids, np.concatenate([x[2] for x in sent]))
+            for source, asked, _, (name, most) in sent:
+                found = least[np.searchsorted(ids[first], asked)]
+                pick = found < most
+                rows.append((source, asked[pick].tobytes(), name[pick].tobytes(), b"", found[pick].tobytes()))
+        return rows
+
     def match(table: pa.Table) -> pa.Table:
+        alone = pc.less(table.column("length"), 0)
+        rows = match_single(table.filter(alone)) + match_segments(table.filter(pc.invert(alone)))
+        kinds = [pa.int64()] + [pa.binary()] * 4
+        return pa.Table.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["to", "ids", "begins", "ends", "docs"])
+
+    def match_segments(table: pa.Table) -> list[tuple]:
+        if not table.num_rows:
+            return []
         sent = []
         for source, ids, docs, sizes, passage, n in zip(*(table.column(c).to_pylist() for c in ("source", "ids", "docs", "sizes", "text", "length")), strict=True):
             size = np.frombuffer(sizes, "<u4").astype(np.int64)
@@ -261,12 +330,11 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             pick, limit = flat(low, high - low), np.repeat(known, high - low)
             pick = pick[stretch[3][pick] < limit]
             rows.append((source, *(x[pick].tobytes() for x in stretch)))
-        kinds = [pa.int64()] + [pa.binary()] * 4
-        return pa.Table.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["to", "ids", "begins", "ends", "docs"])
+        return rows
 
     def cut(table: pa.Table, told: pa.Table) -> pa.Table:
         data, offsets, docs = opened(table)
-        number, begins, count, _, ids = Windows(length).segments(data, offsets)
+        number, begins, count, names, ids = Windows(length).segments(data, offsets)
         own = docs[number]
         removed = np.zeros(len(data) + 1, np.int32)
         # The same segment in an earlier document of this group.
@@ -278,6 +346,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         np.add.at(removed, begins[again] + count[again] + length - 1, -1)
         # Stretches that earlier documents elsewhere hold.
         joined = lambda c, t: np.concatenate([np.zeros(0, t), *(np.frombuffer(x, t) for x in told.column(c).to_pylist())])
+        alone = pc.equal(pc.binary_length(told.column("ends")), 0)
+        told, common = told.filter(pc.invert(alone)), told.filter(alone)
         name, start, end, doc = joined("ids", "<u8"), joined("begins", "<i8"), joined("ends", "<i8"), joined("docs", "<i8")
         order = np.argsort(name, kind="stable")
         name, start, end, doc = name[order], start[order], end[order], doc[order]
@@ -287,6 +357,19 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         pick, segment = pick[earlier], segment[earlier]
         np.add.at(removed, begins[segment] + start[pick], 1)
         np.add.at(removed, begins[segment] + end[pick], -1)
+        # Windows of very common names that earlier documents hold.
+        told = common
+        window, name, doc = joined("ids", "<u8"), joined("begins", "<u8"), joined("docs", "<i8")
+        if len(window):
+            order = np.argsort(window)
+            window, doc = window[order], doc[order]
+            which = np.isin(names, name)
+            at, own = flat(begins[which], count[which]), np.repeat(own[which], count[which])
+            asked = window_ids(data, at, length)
+            place = np.minimum(np.searchsorted(window, asked), len(window) - 1)
+            at = at[(window[place] == asked) & (doc[place] < own)]
+            np.add.at(removed, at, 1)
+            np.add.at(removed, at + length, -1)
         gone = np.cumsum(removed[:-1]) > 0
         out = []
         for a, b in zip(offsets[:-1], offsets[1:], strict=True):
