@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before kept, written as Parquet
 and read again, and a folder with the other tables (labels, benchmark).
+Ids may repeat or be null: every row is judged and kept or dropped by itself.
 """
 
 from __future__ import annotations
@@ -14,6 +15,16 @@ from wardflow.llm.tables import read_table, saved
 from wardflow.session import work_dir
 
 
+NUMBER = "_row_number"
+
+
+def numbered(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """A written copy with a number for each row that no other has, ascending with doc_id; null ids come last."""
+    # The second column tells equal ids apart, so that many of them spread over several tasks.
+    rows = docs.withColumn(NUMBER, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), NUMBER)
+    return saved(spark, rows.withColumn(NUMBER, F.monotonically_increasing_id()), folder, "numbered")
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that the trained network finds good enough."""
     model = quality_model.train(docs, read_table(spark, sf_dir, "labels"))
@@ -22,23 +33,26 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group that shares four fifths of its 5-word shingles."""
-    groups = ngram_join.near_equal_groups(spark, docs, work_dir(spark, "near-copies"), n=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    folder = work_dir(spark, "near-copies")
+    rows = numbered(spark, docs, folder)
+    groups = ngram_join.near_equal_groups(spark, rows, folder, key=NUMBER, n=5, percent=80)
+    copies = saved(spark, groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")), folder, "copies")
+    return rows.join(copies, F.col(NUMBER) == F.col("copy"), "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes long passages out of a document that an earlier one holds; every document stays."""
-    cleaned = repeats.remove_repeats(docs).withColumn("text", repeats.as_text("kept"))
+    rows = numbered(spark, docs, work_dir(spark, "passages"))
+    cleaned = repeats.remove_repeats(rows, key=NUMBER).withColumn("text", repeats.as_text("kept"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents in which benchmark text makes up less than a twentieth of the words."""
-    found = contamination.find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
-    dirty = found.where(contamination.is_contaminated(contamination.covered_words(), F.col("n_words")))
-    return docs.join(dirty.select("key").distinct(), F.col("doc_id") == F.col("key"), "left_anti")
+    found = contamination.find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"), keep=True)
+    clean = found.where(~contamination.is_contaminated(contamination.covered_words(), F.col("n_words")))
+    return clean.select(*["text" if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from wardflow.llm import tables
 from wardflow.session import work_dir
@@ -22,3 +24,20 @@ def test_near_copies_share_four_fifths_of_their_shingles(spark):
     changed = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(words))
     docs = spark.createDataFrame([(2, changed()), (5, changed(20)), (9, changed(10, 30))], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [2, 9]
+
+
+def test_rows_with_equal_or_no_ids_are_judged_one_by_one(spark, tmp_path):
+    # Made-up texts without words in common, but for the passage.
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = lambda frame: sorted(((r["doc_id"] or 0, r["text"]) for r in frame.collect()))
+    frame = lambda some: spark.createDataFrame(some, "doc_id long, text string").repartition(3)
+    docs = frame([(1, text("a")), (1, text("a")), (4, text("a")), (4, text("b")), (None, text("b")), (None, text("c")), (None, text("c"))])
+    assert rows(corpus_pipeline.drop_near_copies(spark, docs, "")) == [(0, text("c")), (1, text("a")), (4, text("b"))]
+
+    passage = text("shared")
+    docs = frame([(None, "x" + passage), (None, "x" + passage), (7, "y" + passage), (7, "y" + passage)])
+    assert rows(corpus_pipeline.cut_repeated_passages(spark, docs.withColumn("n_chars", F.length("text")), "")) == [(0, ""), (0, "x"), (7, ""), (7, "y" + passage)]
+
+    spark.createDataFrame([(1, text("item"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame([(5, text("item")), (5, text("d")), (None, text("item")), (None, text("e"))])
+    assert rows(corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))) == [(0, text("e")), (5, text("d"))]
