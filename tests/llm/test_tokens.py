@@ -56,6 +56,18 @@ def test_perfect_hash_numbers_all_keys():
     assert len(token_store.PerfectHash.build(keys[:0]).find(keys[:3])) == 3
 
 
+def test_documents_are_read_by_their_place_in_the_index(spark, tmp_path):
+    path, keys = str(tmp_path / "one.ids"), [None, None, 0, 4, 4, 9]
+    ids, starts = np.arange(21, dtype=np.uint32), np.array([0, 1, 3, 6, 10, 15, 21])
+    token_store.write_shard(path, iter([(pa.array(keys, pa.int64()), ids, starts)]), wide=False)
+    shard = token_store.Shard(path)
+    assert shard.gathered(shard.find(np.array([9, 0, 4]))).tolist() == [*range(15, 21), *range(3, 10)]
+    manifest = spark.createDataFrame([(0, path, 6, 21)], token_store.MANIFEST)
+    got = token_store.read_tokens(manifest).orderBy("start").collect()
+    assert [(r["key"], r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in got] == [
+        (k, a, list(range(a, b))) for k, a, b in zip(keys, starts, starts[1:], strict=False)]
+
+
 def test_token_store_round_trip(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(i * 3 - 6, t, 1, "x") for i, t in enumerate(TEXTS)] + [(None, "no key", 1, "x"), (3, "again", 1, "x")]

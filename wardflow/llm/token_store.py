@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.blocks import runs
 from wardflow.llm.files import storage
 from wardflow.llm.tables import parts_for, read_table, saved, slices
 from wardflow.llm.tokens import Encoder
@@ -151,6 +152,11 @@ class Shard:
         width = self.dtype.itemsize
         return np.frombuffer(self.file.read_at((end - begin) * width, len(MAGIC) + begin * width), self.dtype)
 
+    def gathered(self, documents: np.ndarray) -> np.ndarray:
+        """The ids of several documents after one another; neighbours are read together."""
+        parts = (self.ids(int(documents[a]), int(b - a)) for a, b in runs(documents - np.arange(len(documents))))
+        return np.concatenate([np.zeros(0, self.dtype), *parts])
+
 
 def write_tokens(
     spark: SparkSession, documents: DataFrame, tokenizer_file: str, folder: str,
@@ -192,7 +198,8 @@ def write_tokens(
 def read_tokens(manifest: DataFrame) -> DataFrame:
     """Every stored document: key, start (ids of all documents before it), n_tokens, ids (32-bit little-endian).
 
-    Each document with a key is fetched through the shard's index.
+    Each document with a key is fetched through the shard's index; null keys and
+    further rows with the same key, which the index does not hold, by their place.
     """
     before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
@@ -200,17 +207,19 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
         for batch in batches:
             for path, base in zip(batch.column("path").to_pylist(), batch.column("before").to_pylist(), strict=True):
                 shard = Shard(path)
-                first = shard.find(shard.keys)
-                same = np.maximum.accumulate(np.where(np.r_[True, shard.keys[1:] != shard.keys[:-1]] | ~shard.known, np.arange(len(shard.keys)), 0))
-                if (shard.known & (first != same) & np.r_[True, shard.known[:-1]]).any():
+                number = np.arange(len(shard.keys))
+                indexed = shard.known & np.r_[True, (shard.keys[1:] != shard.keys[:-1]) | ~shard.known[:-1]]
+                place = np.where(indexed, shard.find(shard.keys), number)
+                if (place != number).any():
                     raise ValueError(f"the index of {path} does not lead to its documents")
                 for at in range(0, len(shard.keys), 2000):
                     n = min(2000, len(shard.keys) - at)
-                    ids, ends = shard.ids(at, n).astype("<u4"), shard.ends[at:at + n + 1]
-                    data = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer((ends - ends[0]) * 4), pa.py_buffer(ids)])
+                    some = place[at:at + n]
+                    ids, starts, lengths = shard.gathered(some).astype("<u4"), shard.ends[some], shard.ends[some + 1] - shard.ends[some]
+                    data = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(np.r_[0, np.cumsum(lengths)] * 4), pa.py_buffer(ids)])
                     yield pa.RecordBatch.from_pydict({
                         "key": pa.array(shard.keys[at:at + n], mask=~shard.known[at:at + n]),
-                        "start": pa.array(base + ends[:-1]), "n_tokens": pa.array(np.diff(ends)), "ids": data.cast(pa.binary()),
+                        "start": pa.array(base + starts), "n_tokens": pa.array(lengths), "ids": data.cast(pa.binary()),
                     })
 
     shards = manifest.withColumn("before", before).select("path", "before")
