@@ -27,6 +27,13 @@ def test_scores_part_held_out_documents(spark, data_root):
     assert np.mean(good >= 0.3) > 0.98
 
 
+def test_training_sees_whole_texts(spark, monkeypatch):
+    seen, text = [], " ".join(map(str, range(4000)))
+    monkeypatch.setattr(quality_model.ByteNet, "fit", lambda self, rows, owner, label: seen.append(rows) or self)
+    quality_model.train(spark.createDataFrame([(2, text)], "doc_id long, text string"), spark.createDataFrame([(2, 1)], "doc_id long, quality int"))
+    assert np.array_equal(seen[0], quality_model.chunks(pa.array([text]))[0])
+
+
 def test_odd_rows_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None, "x"), (1, "", "x"), (None, "text", "x"), (2, "long " * 50_000, "x")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 1), (2, 0)], "doc_id long, quality int")

@@ -117,16 +117,18 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 5 == 0
 
 
-def train(documents: DataFrame, labels: DataFrame, max_documents: int = 2500, max_chunks: int = 12) -> ByteNet:
+def train(documents: DataFrame, labels: DataFrame, max_documents: int = 2500, max_bytes: int = 16 << 20) -> ByteNet:
     """Fits the network on labelled documents outside the held-out fifth.
 
-    It learns from at most about `max_documents` of them, chosen by hash, and
-    from at most `max_chunks` evenly spread chunks of each.  Rows without a
-    key or label are left out.  Without any, the network stays untrained.
+    It learns from the whole texts of some of them, chosen by hash: about
+    `max_documents` at most, and fewer where their texts would have more than
+    about `max_bytes`.  Rows without a key or label are left out.  Without any, the network stays untrained.
     """
     usable = labels.select(F.col("doc_id").alias("labelled"), F.col("quality").cast("double").alias("label")).dropna()
     usable = usable.where(~held_out(F.col("labelled"))).groupBy("labelled").agg(F.max("label").alias("label"))
-    share = min(1.0, max_documents / max(1, usable.count()))
+    sizes = documents.select("doc_id", F.octet_length(F.col("text").cast("string")).alias("size"))
+    count, size = sizes.join(usable, F.col("doc_id") == F.col("labelled")).agg(F.count("*"), F.sum("size")).first()
+    share = min(1.0, max_documents / max(1, count), max_bytes / max(1, size or 0))
     sample = usable.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < round(1_000_000 * share))
 
     def cut(batches):
@@ -134,9 +136,8 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 2500, ma
             if batch.num_rows:
                 rows, owner = chunks(batch.column("text"))
                 begins = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-                kept = [np.unique(np.linspace(a, b - 1, min(max_chunks, b - a)).astype(int)) for a, b in zip(begins, begins[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("labelled"), batch.column("label"), pa.array([rows[k].tobytes() for k in kept], pa.binary())],
+                    [batch.column("labelled"), batch.column("label"), pa.array([rows[a:b].tobytes() for a, b in zip(begins, begins[1:], strict=False)], pa.binary())],
                     names=["labelled", "label", "chunks"])
 
     # The sample has a bounded number of rows of two numbers each.
