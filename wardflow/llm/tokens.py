@@ -28,15 +28,17 @@ _MARK = np.zeros(256, bool)
 _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _WIDE_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200F}\\x{2028}-\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}\\x{0300}-\\x{036F}]"
 
-_CACHE_ENTRIES = 1_000_000
+_CACHE_ENTRIES = 400_000
 # Texts that are encoded whole are long, so the ids are bounded as well.
-_CACHE_IDS = 8_000_000
+_CACHE_IDS = 4_000_000
 
 
 class Encoder:
     """One tokenizer file, with a bounded memory of encoded pieces."""
 
-    _open: dict[str, Encoder] = {}
+    _open: dict[tuple[type, str], Encoder] = {}
+    # Whether letters and punctuation never share a token.
+    parts_marks = True
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -51,9 +53,9 @@ class Encoder:
     @classmethod
     def of(cls, path: str) -> Encoder:
         """The worker's encoder of a file, loaded once per process."""
-        if path not in cls._open:
-            cls._open[path] = cls(path)
-        return cls._open[path]
+        if (cls, path) not in cls._open:
+            cls._open[cls, path] = cls(path)
+        return cls._open[cls, path]
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
@@ -61,11 +63,14 @@ class Encoder:
         self.ends = np.zeros(1 << 16, np.int64)
         self.used = 0
 
+    def lists(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece, by the tokenizer itself."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def _learn(self, pieces: list[str]) -> None:
-        encode = self.tokenizer.encode_batch_fast
         for at in range(0, len(pieces), 20_000):
             some = pieces[at:at + 20_000]
-            lists = [e.ids for e in encode(some, add_special_tokens=False)]
+            lists = self.lists(some)
             lengths = np.fromiter(map(len, lists), np.int64, len(lists))
             flat = np.fromiter((i for x in lists for i in x), np.uint32, int(lengths.sum()))
             n = len(self.places)
@@ -88,31 +93,34 @@ class Encoder:
             found = found | holds(pa.array([self.normalizer.normalize_str(x) for x in texts.to_pylist()], pa.large_string()), self.normal)
         return np.flatnonzero(found)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts after one another, and where each text begins in them (one more at the end).
-
-        A null or empty text has no ids.
-        """
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if len(texts) == 0:
-            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        texts = pa.concat_arrays([texts])
+    def pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All texts cut into pieces that are encoded by themselves, and where each text begins in them (one more at the end)."""
+        texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         cut = (data == 32) | (data == 10)
         visible = ~_NO_CUT[data]
         cut[1:] &= visible[:-1]
         cut[:-1] &= visible[1:]
-        cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        if self.parts_marks:
+            cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
         for i in self._uncut(texts):
             cut[offsets[i]:offsets[i + 1]] = False
         cut[:offsets[0]] = False
         cut[offsets[-1]:] = False
         cut[offsets[offsets < offsets[-1]]] = True
         begins = np.append(np.flatnonzero(cut), offsets[-1])
-        pieces = pa.LargeStringArray.from_buffers(
-            len(begins) - 1, pa.py_buffer(begins.astype(np.int64)), texts.buffers()[2] or pa.py_buffer(b"")
-        ).dictionary_encode()
+        pieces = pa.LargeStringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins.astype(np.int64)), texts.buffers()[2] or pa.py_buffer(b""))
+        return pieces.dictionary_encode(), np.searchsorted(begins, offsets)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts after one another, and where each text begins in them (one more at the end).
+
+        A null or empty text has no ids.
+        """
+        if len(texts) == 0:
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        pieces, at = self.pieces(texts)
         distinct = pieces.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.places]
         if len(self.places) + len(new) > _CACHE_ENTRIES or self.used > _CACHE_IDS:
@@ -124,4 +132,4 @@ class Encoder:
         starts, lengths = self.ends[place], self.ends[place + 1] - self.ends[place]
         total = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], lengths)]
-        return ids, total[np.searchsorted(begins, offsets)]
+        return ids, total[at]
