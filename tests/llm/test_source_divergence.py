@@ -1,5 +1,4 @@
 import duckdb
-import pytest
 
 from wardflow.llm import source_divergence
 from wardflow.session import work_dir
@@ -15,10 +14,9 @@ def rows(frame):
     return sorted(tuple(r) for r in frame.select("lang", "source", "part", "item", "value", "rank").collect())
 
 
-@pytest.mark.parametrize("slice_terms", [1_000_000, 15_000])
-def test_report_equals_plain_sql_over_odd_documents(spark, odd_dir, slice_terms):
+def test_report_equals_plain_sql_over_odd_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
-    got = source_divergence.divergence(spark, docs, work_dir(spark, "divergence-test"), slice_terms=slice_terms)
+    got = source_divergence.divergence(spark, docs, work_dir(spark, "divergence-test"))
     assert rows(got) == by_sql(docs.toPandas())
 
 

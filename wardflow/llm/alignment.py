@@ -32,7 +32,7 @@ from wardflow.llm.tables import read_table, saved, slices
 from wardflow.llm.tokens import Encoder
 from wardflow.session import work_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Longer texts are cut into ranges of this size, and so many neighbouring fragments are composed at once.
 RANGE_BYTES, FAN_IN = 1 << 16, 8
 NO_TOKEN = np.zeros(0, np.int64)
@@ -44,6 +44,8 @@ SLICES = f"slice long, documents array<struct<{DOCUMENT}>>, pairs array<long>, n
 class ByteLevel(Encoder):
     """A byte-level tokenizer; the strings of its special tokens are plain text."""
 
+    most_pieces = 150_000
+
     def __init__(self, path: str):
         super().__init__(path)
         self.tokenizer.encode_special_tokens = True
@@ -56,6 +58,7 @@ class ByteLevel(Encoder):
 class WordPieces(Encoder):
     """A sentencepiece model with byte fallback.  Its last id, one beyond the model's, marks a piece whose bytes the tokens change."""
 
+    most_pieces = 150_000
     parts_marks = False
 
     def __init__(self, path: str):

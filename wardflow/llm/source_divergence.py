@@ -1,13 +1,13 @@
 """Which words set the sources of a corpus apart, and how far sources differ from one another.
 
-Per language, a count vectoriser with an unbounded vocabulary turns every
-document into its exact sparse vector of term counts.  The vectors are summed
-by source, and only terms that a source really holds are compared one by one;
-all absent terms of a source have one probability and are counted together.
-
-A vectoriser keeps its vocabulary on the Spark driver.  So the terms are dealt
-by hash into slices of bounded size, each with a vectoriser of its own, and
-every document has one vector per slice.
+Per language, a count vectoriser with a lower bound on documents and none on
+the size of its vocabulary turns every document into its exact sparse vector of
+term counts.  The vectors are summed by source where they arise, and only terms
+that a source really holds are compared one by one; all absent terms of a source
+have one probability and are counted together.
+
+The vocabulary is a table, spread over the cluster like the counts, so it never
+has to fit into one machine.
 """
 
 from __future__ import annotations
@@ -18,23 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions.builtin import unwrap_udt
 
-from wardflow.llm.tables import read_table, saved, slices
+from wardflow.llm.tables import parts_for, read_table, saved, slices
 from wardflow.session import work_dir
 
-SLICE_BYTES = 4 << 20
-# Distinct terms, rare ones included, that one vectoriser counts.
-SLICE_TERMS = 1_000_000
+SLICE_BYTES = 16 << 20
+# Text whose terms one task brings together.
+BUCKET_TEXT_BYTES = 24 << 20
 # Terms of sources that are compared in one task.
 BLOCK_ROWS = 500_000
 SCALE = 1_000_000_000
-# No term holds a blank, so it parts the language from the term.
-BLANK = " "
 
 # Letters are kept in lower case; bytes of other characters as they are.
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -79,73 +74,104 @@ def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    inside = _IN_TERM[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    starts = offsets[(offsets > 0) & (offsets < len(data))]
-    first[starts] = inside[starts]
-    begins = np.flatnonzero(first)
+    inside = np.concatenate([[False], _IN_TERM[data], [False]])
+    edges = inside[1:] != inside[:-1]
+    begins, ends = np.flatnonzero(edges & inside[1:]), np.flatnonzero(edges & inside[:-1])
+    # Terms that meet where one text ends and the next begins are two.
+    starts = np.unique(offsets[1:-1])
+    meet = starts[inside[starts] & inside[starts + 1]]
+    if len(meet):
+        begins, ends = np.sort(np.concatenate([begins, meet])), np.sort(np.concatenate([ends, meet]))
     # Without the bytes between them, the terms lie side by side.
-    before = np.concatenate([[0], np.cumsum(inside)])
-    ends = np.append(before[begins], before[-1])
-    terms = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(_LOWER[data[inside]]))
-    return terms, np.searchsorted(offsets, begins, side="right") - 1
-
-
-def split_terms(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
-    """Each slice of documents with its distinct terms behind their language, their parts, and (term, document) of each occurrence."""
-    for batch in (x for some in batches for x in slices([some], "text", SLICE_BYTES)):
-        terms, owner = terms_of(batch.column("text"))
-        keys = pc.binary_join_element_wise(batch.column("lang").cast(pa.large_string()).take(pa.array(owner)), terms, pa.scalar(BLANK, pa.large_string())).dictionary_encode()
-        distinct = keys.dictionary
-        part = np.fromiter((zlib.crc32(k.encode()) % parts for k in distinct.to_pylist()), np.int64, len(distinct))
-        yield batch, distinct, part, np.stack([keys.indices.to_numpy().astype(np.int64), owner])
-
-
-def document_terms(spark: SparkSession, docs: DataFrame, folder: str, slice_terms: int) -> tuple[DataFrame, int]:
-    """Writes lang, source and terms of every document, dealt into parts of about `slice_terms` distinct terms each."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, terms, _, _ in split_terms(batches, 1):
-            yield pa.RecordBatch.from_arrays([terms.cast(pa.string())], names=["term"])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, terms, part, (term, owner) in split_terms(batches, parts):
-            order = np.lexsort((owner, part[term]))
-            term, owner = term[order], owner[order]
-            row = part[term] * batch.num_rows + owner
-            begins = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]])) if len(row) else np.zeros(0, np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(row)), pa.int32()), terms.take(pa.array(term)).cast(pa.string()))
-            whose = pa.array(owner[begins])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part[term[begins]], pa.int32()), batch.column("lang").take(whose), batch.column("source").take(whose), lists],
-                names=["part", "lang", "source", "terms"])
-
-    found = docs.select("lang", "text").mapInArrow(distinct, "term string").agg(F.approx_count_distinct("term")).first()[0]
-    parts = max(1, math.ceil(found / slice_terms))
-    dealt = docs.mapInArrow(deal, "part int, lang string, source string, terms array<string>")
-    path = f"{folder}/terms"
-    dealt.hint("rebalance", "part").write.partitionBy("part").parquet(path)
-    return spark.read.schema(dealt.schema).parquet(path), parts
-
-
-def term_counts(spark: SparkSession, docs: DataFrame, folder: str, min_documents: int = 3, slice_terms: int = SLICE_TERMS) -> DataFrame:
-    """Columns lang, source, term and count for every term that at least `min_documents` documents of its language hold."""
-    terms, parts = document_terms(spark, docs, folder, slice_terms)
-    # Enough documents of one blank each, which is no term, so that no vocabulary is empty.
-    blanks = spark.range(min_documents).select(F.lit("").alias("lang"), F.lit("").alias("source"), F.array(F.lit(BLANK)).alias("terms"))
-    vectoriser = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=2**31 - 1)
-    for part in range(parts):
-        some = terms.where(F.col("part") == part).drop("part").union(blanks)
-        model = vectoriser.fit(some)
-        vectors = model.transform(some).select("lang", "source", unwrap_udt(F.col("vector")).alias("v"))
-        each = vectors.select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
-        sums = each.groupBy("lang", "source", F.col("e.indices").alias("place")).agg(F.sum("e.values").cast("long").alias("count"))
-        words = model.vocabulary
-        names = spark.createDataFrame(pa.table({"at": pa.array(range(len(words)), pa.int32()), "name": pa.array(words, pa.string())}))
-        named = sums.join(names, F.col("place") == F.col("at")).where(F.col("name") != BLANK)
-        saved(spark, named.select("lang", "source", F.substring_index("name", BLANK, -1).alias("term"), "count"), folder, f"counts/part={part}")
-    return spark.read.schema("lang string, source string, term string, count long").parquet(*[f"{folder}/counts/part={i}" for i in range(parts)])
+    places = np.concatenate([[0], np.cumsum(ends - begins)])
+    terms = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(places), pa.py_buffer(_LOWER[data][inside[1:-1]]))
+    return terms, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(begins, offsets)))
+
+
+NAMES, SUMS = ("lang", "source", "term"), ("count", "documents")
+PACKED = "bucket long, " + ", ".join(f"{c} binary, {c}_ends binary" for c in NAMES) + ", " + ", ".join(f"{c} binary" for c in SUMS)
+
+
+def packed(values: np.ndarray, begins: np.ndarray) -> pa.LargeBinaryArray:
+    """One binary value for each run of numbers that begins at one of `begins`."""
+    ends = np.append(begins, len(values)) * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def runs_of(*keys: np.ndarray) -> np.ndarray:
+    """Where rows differ from the row before in any key."""
+    if not len(keys[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]))
+
+
+def summed_vectors(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """The sparse vectors of a slice of documents, added up by language and source, with the documents that hold each term.
+
+    The sums are dealt by term into one row for each bucket.
+    """
+    terms, owner = terms_of(batch.column("text"))
+    terms = terms.dictionary_encode()
+    width = max(1, len(terms.dictionary))
+    # One entry for each document and term, with its count.
+    entry, count = np.unique(owner * width + terms.indices.to_numpy(), return_counts=True)
+    names = [batch.column(c).dictionary_encode() for c in ("lang", "source")]
+    lang, source = (n.indices.to_numpy().astype(np.int64) for n in names)
+    bucket = np.fromiter((zlib.crc32(t) % buckets for t in terms.dictionary.cast(pa.large_binary()).to_pylist()), np.int64, len(terms.dictionary))
+    document, term = np.divmod(entry, width)
+    group = (lang * len(names[1].dictionary) + source)[document]
+    order = np.lexsort((group * width + term, bucket[term]))
+    term, group, lang, source, count = term[order], group[order], lang[document[order]], source[document[order]], count[order]
+    at = runs_of(term, group)
+    sums = [np.add.reduceat(count, at) if len(at) else count, np.diff(np.append(at, len(term)))]
+    bucket = bucket[term[at]]
+    begins = runs_of(bucket)
+    columns = [pa.array(bucket[begins])]
+    for dictionary, codes in ((names[0].dictionary, lang), (names[1].dictionary, source), (terms.dictionary, term)):
+        text = dictionary.cast(pa.large_string()).take(pa.array(codes[at]))
+        ends = np.frombuffer(text.buffers()[1], np.int64)[:len(text) + 1]
+        data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
+        columns += [packed(data[:ends[-1]], ends[begins]), packed(np.diff(ends).astype(np.int32), begins)]
+    return pa.RecordBatch.from_arrays([*columns, *(packed(x.astype(np.int64), begins) for x in sums)], names=[f.split()[0] for f in PACKED.split(", ")])
+
+
+def merged(bucket: pa.Table, min_documents: int) -> pa.Table:
+    """All sums of a bucket's terms together, without terms that too few documents of their language hold."""
+    numbers = lambda c, t: np.frombuffer(b"".join(bucket.column(c).to_pylist()), t)
+    names = []
+    for c in NAMES:
+        ends = np.concatenate([[0], np.cumsum(numbers(f"{c}_ends", np.int32), dtype=np.int64)])
+        names.append(pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(b"".join(bucket.column(c).to_pylist()))).dictionary_encode())
+    keys = [n.indices.to_numpy() for n in names]
+    order = np.lexsort((keys[1], keys[0], keys[2]))
+    lang, source, term = (k[order] for k in keys)
+    at = runs_of(lang, source, term)
+    count, documents = (np.add.reduceat(numbers(c, np.int64)[order], at) for c in SUMS)
+    lang, source, term = lang[at], source[at], term[at]
+    first = runs_of(lang, term)
+    holders = np.diff(np.append(first, len(term)))
+    total = np.repeat(np.add.reduceat(count, first), holders)
+    kept = np.flatnonzero(np.repeat(np.add.reduceat(documents, first), holders) >= min_documents)
+    is_first = np.zeros(len(term), np.int64)
+    is_first[first] = 1
+    columns = [n.dictionary.take(pa.array(k[kept])).cast(pa.string()) for n, k in zip(names, (lang, source, term), strict=True)]
+    return pa.table([*columns, *(pa.array(x[kept]) for x in (count, total, is_first))], names=[*NAMES, "count", "total", "first"])
+
+
+def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """How often each source holds each term, and its language, for terms in at least `min_documents` documents of the language.
+
+    `first` is 1 in one row of each term and language.
+    """
+    buckets = parts_for(docs, "text", BUCKET_TEXT_BYTES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices([batch], "text", SLICE_BYTES):
+                yield summed_vectors(some, buckets)
+
+    sums = docs.mapInArrow(count, PACKED).groupBy("bucket")
+    return sums.applyInArrow(lambda bucket: merged(bucket, min_documents), "lang string, source string, term string, count long, total long, first long")
 
 
 def share(count: Column | str, n: str, v: str) -> Column:
@@ -183,7 +209,7 @@ def shared_terms(block: pa.Table) -> pa.Table:
 
 
 def divergence(
-    spark: SparkSession, documents: DataFrame, folder: str, min_documents: int = 3, top: int = 200, slice_terms: int = SLICE_TERMS,
+    spark: SparkSession, documents: DataFrame, folder: str, min_documents: int = 3, top: int = 200,
 ) -> DataFrame:
     """Columns lang, source, part, item, value and rank, for every source of every language.
 
@@ -194,16 +220,11 @@ def divergence(
     and an empty table gives no rows.
     """
     docs = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = term_counts(spark, docs, folder, min_documents, slice_terms)
-    same = Window.partitionBy("lang", "term")
-    first = F.when(F.row_number().over(same.orderBy("source")) == 1, 1).otherwise(0)
-    counts = saved(spark, counts.select("*", F.sum("count").over(same).alias("total"), first.alias("first")), folder, "totals")
-
-    zero = lambda c: F.coalesce(F.sum(c), F.lit(0))
-    sources = docs.select("lang", "source").distinct().join(counts, ["lang", "source"], "left")
-    sources = sources.groupBy("lang", "source").agg(zero("count").alias("n"), zero("first").alias("firsts"))
-    whole = Window.partitionBy("lang")
-    sources = sources.select("lang", "source", "n", F.sum("n").over(whole).alias("lang_n"), F.sum("firsts").over(whole).alias("v"))
+    counts = saved(spark, term_counts(docs, min_documents), folder, "counts")
+    sums = counts.groupBy("lang", "source").agg(F.sum("count").alias("n"), F.sum("first").alias("firsts"))
+    sizes = sums.groupBy("lang").agg(F.sum("n").alias("lang_n"), F.sum("firsts").alias("v"))
+    sources = docs.select("lang", "source").distinct().join(sums.drop("firsts"), ["lang", "source"], "left")
+    sources = sources.join(sizes, "lang", "left").na.fill(0, ["n", "lang_n", "v"])
     sources = saved(spark, sources.withColumn("absent", F.when(F.col("v") > 0, share("0", "n", "v"))), folder, "sources")
 
     held = counts.join(sources, ["lang", "source"])

@@ -28,8 +28,7 @@ _MARK = np.zeros(256, bool)
 _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _WIDE_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200F}\\x{2028}-\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}\\x{0300}-\\x{036F}]"
 
-_CACHE_ENTRIES = 400_000
-# Texts that are encoded whole are long, so the ids are bounded as well.
+# Texts that are encoded whole are long, so the ids that a worker remembers are bounded as well.
 _CACHE_IDS = 4_000_000
 
 
@@ -37,6 +36,8 @@ class Encoder:
     """One tokenizer file, with a bounded memory of encoded pieces."""
 
     _open: dict[tuple[type, str], Encoder] = {}
+    # Pieces that a worker remembers.
+    most_pieces = 400_000
     # Whether letters and punctuation never share a token.
     parts_marks = True
 
@@ -123,7 +124,7 @@ class Encoder:
         pieces, at = self.pieces(texts)
         distinct = pieces.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.places]
-        if len(self.places) + len(new) > _CACHE_ENTRIES or self.used > _CACHE_IDS:
+        if len(self.places) + len(new) > self.most_pieces or self.used > _CACHE_IDS:
             self._forget()
             new = distinct
         self._learn(new)
