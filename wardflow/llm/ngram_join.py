@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.blocks import PACKED, deal, dealt, runs
+from wardflow.llm.blocks import packed, runs, runs_of
 from wardflow.llm.graph import components
 from wardflow.llm.tables import parts_for, read_table, saved, slices
 from wardflow.session import work_dir
@@ -159,7 +159,24 @@ def forest(near: np.ndarray) -> Iterator[tuple[int, int]]:
     yield from ((i, int(r)) for i, r in enumerate(label) if i != r)
 
 
-def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, apart: int, few: int = 16, block: int = 1024) -> np.ndarray:
+def connected(sketches: np.ndarray, apart: int, at_once: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ties that connect all sketches which differ in `apart` bits at most, directly or through others.
+
+    What is tied already is not compared with one another, so a large group of
+    copies costs a few comparisons each.
+    """
+    left = np.arange(len(sketches))
+    while len(left):
+        found, left = left[:1], left[1:]
+        while len(found) and len(left):
+            some, found = found[:at_once], found[at_once:]
+            near = np.bitwise_count(sketches[some][:, None] ^ sketches[left][None, :]) <= apart
+            hit = near.any(axis=0)
+            yield some[near.argmax(axis=0)[hit]], left[hit]
+            found, left = np.concatenate([found, left[hit]]), left[~hit]
+
+
+def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, apart: int, few: int = 16) -> np.ndarray:
     """Distinct pairs of nodes that share a group and whose sketches differ in `apart` bits at most, enough to connect all such pairs."""
     order = np.lexsort((node, group))
     group, node, sketches = group[order], node[order], sketches[order]
@@ -175,13 +192,8 @@ def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, apart:
         same = same[np.bitwise_count(s[same] ^ s[same + k]) <= apart]
         out.append(np.stack([v[same], v[same + k]], axis=1))
     for begin, n in zip(begins[size > few], size[size > few], strict=True):
-        blocks = [np.arange(i, min(i + block, begin + n)) for i in range(begin, begin + n, block)]
-        for i, one in enumerate(blocks):
-            for other in blocks[i + 1:] or [one[:0]]:
-                both = np.concatenate([one, other])
-                near = np.bitwise_count(sketches[both][:, None] ^ sketches[both][None, :]) <= apart
-                ties = np.array([*forest(near)], np.int64).reshape(-1, 2)
-                out.append(node[both[ties]])
+        own = node[begin:begin + n]
+        out += [np.stack([own[a], own[b]], axis=1) for a, b in connected(sketches[begin:begin + n], apart)]
     return np.unique(np.concatenate(out), axis=0)
 
 
@@ -251,17 +263,28 @@ def near_equal_groups(
             sets = {set_id(s): s for part in slices([batch], "text", SLICE_BYTES) for s in grams.sets(part.column("text")) if len(s)}
             if sets:
                 signed = [parts.signatures(s) for s in sets.values()]
-                node = np.repeat(np.fromiter(sets, np.int64), [len(s) for s in signed])
+                owner = np.repeat(np.arange(len(sets)), [len(s) for s in signed])
                 signature = np.concatenate(signed)
-                sketches = np.repeat(np.concatenate([sketch(s) for s in sets.values()]), [len(s) for s in signed])
-                yield deal(signature % np.uint64(buckets), [signature, node, sketches])
-
-    def tie(packed: pa.Table) -> pa.Table:
-        pairs = candidates(*dealt(packed, ["<u8", "<i8", "<u8"]), apart)
+                bucket = (signature % np.uint64(buckets)).astype(np.int64)
+                order = np.lexsort((owner, bucket))
+                signature, bucket, owner = signature[order], bucket[order], owner[order]
+                # A set names itself once in each bucket, and half of each signature tells it from most others there.
+                at = runs_of(bucket, owner)
+                rows = runs_of(bucket[at])
+                node, sketches = np.fromiter(sets, np.int64)[owner[at]], np.concatenate([sketch(s) for s in sets.values()])[owner[at]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(bucket[at][rows]), packed(node, rows), packed(sketches, rows), packed(np.diff(np.append(at, len(owner))).astype("<u4"), rows),
+                    packed((signature >> np.uint64(32)).astype("<u4"), at[rows]),
+                ], names=["bucket", "node", "sketch", "signatures", "halves"])
+
+    def tie(bucket: pa.Table) -> pa.Table:
+        column = lambda c, t: np.frombuffer(b"".join(bucket.column(c).to_pylist()), t)
+        n = column("signatures", "<u4")
+        pairs = candidates(column("halves", "<u4"), np.repeat(column("node", "<i8"), n), np.repeat(column("sketch", "<u8"), n), apart)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     measured = saved(spark, rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), folder, "sets")
-    similar = rows.mapInArrow(sign, PACKED).groupBy("bucket").applyInArrow(tie, "a long, b long")
+    similar = rows.mapInArrow(sign, "bucket long, node binary, sketch binary, signatures binary, halves binary").groupBy("bucket").applyInArrow(tie, "a long, b long")
     families = components(spark, similar, folder, "family")
 
     # One document stands for each distinct set.

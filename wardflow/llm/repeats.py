@@ -278,7 +278,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         rows = [(x[0], source, *x[1:]) for x in common]
         for a, b in runs(to):
             passage = data[flat(begins[first[a:b]], size[a:b])]
-            rows.append((int(to[a]), source, packed(ids[first[a:b]]), packed(least[a:b]), size[a:b].astype("<u4").tobytes(), packed(passage), len(passage)))
+            half = names[first[a:b]] >> np.uint64(32)
+            sizes = np.concatenate([size[a:b], half.astype(np.int64)]).astype("<u4").tobytes()
+            rows.append((int(to[a]), source, packed(ids[first[a:b]]), packed(least[a:b]), sizes, packed(passage), len(passage)))
         kinds = [pa.int64()] * 2 + [pa.binary()] * 4 + [pa.int64()]
         return pa.Table.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["to", "source", "ids", "docs", "sizes", "text", "length"])
 
@@ -302,30 +304,41 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         kinds = [pa.int64()] + [pa.binary()] * 4
         return pa.Table.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["to", "ids", "begins", "ends", "docs"])
 
+    def indexed(ids: np.ndarray, begins: np.ndarray, size: np.ndarray, docs: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Stretches of windows with the same earliest document: segment, begin, end and document."""
+        own = size + 1
+        body = np.zeros(int(own.sum()), np.int64)
+        starts = np.cumsum(own) - own
+        body[flat(starts, size)] = passage[flat(begins, size)].astype(np.int64) + 1
+        found = earliest(body, np.repeat(docs, own), length)
+        windows = flat(starts, own - length)
+        segment = np.repeat(np.arange(len(ids)), own - length)
+        found, place = found[windows], windows - starts[segment]
+        edge = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (segment[1:] != segment[:-1])]))
+        return ids[segment[edge]], place[edge], place[np.append(edge[1:], len(place)) - 1] + length, found[edge]
+
     def match_segments(table: pa.Table) -> list[tuple]:
         if not table.num_rows:
             return []
         sent = []
         for source, ids, docs, sizes, passage, n in zip(*(table.column(c).to_pylist() for c in ("source", "ids", "docs", "sizes", "text", "length")), strict=True):
-            size = np.frombuffer(sizes, "<u4").astype(np.int64)
-            sent.append((source, unpacked(ids, "<u8", len(size)), unpacked(docs, "<i8", len(size)), size, unpacked(passage, "u1", n)))
-        ids, docs, size, passage = (np.concatenate([s[i] for s in sent]) for i in range(1, 5))
+            size, name = np.frombuffer(sizes, "<u4").astype(np.int64).reshape(2, -1)
+            sent.append((source, unpacked(ids, "<u8", len(size)), unpacked(docs, "<i8", len(size)), size, name, unpacked(passage, "u1", n)))
+        ids, docs, size, name, passage = (np.concatenate([s[i] for s in sent]) for i in range(1, 6))
         first, least = first_of(ids, docs)
         begins = np.cumsum(size) - size
-        own = size[first] + 1
-        body = np.zeros(int(own.sum()), np.int64)
-        starts = np.cumsum(own) - own
-        body[flat(starts, size[first])] = passage[flat(begins[first], size[first])].astype(np.int64) + 1
-        found = earliest(body, np.repeat(least, own), length)
-        # Stretches of windows with the same earliest document, by segment.
-        windows = flat(starts, own - length)
-        segment = np.repeat(np.arange(len(first)), own - length)
-        found, place = found[windows], windows - starts[segment]
-        edge = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (segment[1:] != segment[:-1])]))
-        stretch_end = place[np.append(edge[1:], len(place)) - 1] + length
-        stretch = (ids[first][segment[edge]], place[edge], stretch_end, found[edge])
+        # Equal windows have equal names.  So where all segments of a name are equal, their earliest document holds every window first.
+        _, which, count = np.unique(name[first], return_inverse=True, return_counts=True)
+        known = count[which] == 1
+        whole = (ids[first[known]], np.zeros(known.sum(), np.int64), size[first[known]], least[known])
+        first, least = first[~known], least[~known]
+        stretch = whole
+        if len(first):
+            stretch = tuple(np.concatenate(x) for x in zip(indexed(ids[first], begins[first], size[first], least, passage), whole, strict=True))
+            order = np.argsort(stretch[0], kind="stable")
+            stretch = tuple(x[order] for x in stretch)
         rows = []
-        for source, asked, known, _, _ in sent:
+        for source, asked, known, *_ in sent:
             low, high = np.searchsorted(stretch[0], asked, "left"), np.searchsorted(stretch[0], asked, "right")
             pick, limit = flat(low, high - low), np.repeat(known, high - low)
             pick = pick[stretch[3][pick] < limit]

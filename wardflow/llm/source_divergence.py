@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.blocks import packed, runs_of
 from wardflow.llm.tables import parts_for, read_table, saved, slices
 from wardflow.session import work_dir
 
@@ -92,19 +93,6 @@ NAMES, SUMS = ("lang", "source", "term"), ("count", "documents")
 PACKED = "bucket long, " + ", ".join(f"{c} binary, {c}_ends binary" for c in NAMES) + ", " + ", ".join(f"{c} binary" for c in SUMS)
 
 
-def packed(values: np.ndarray, begins: np.ndarray) -> pa.LargeBinaryArray:
-    """One binary value for each run of numbers that begins at one of `begins`."""
-    ends = np.append(begins, len(values)) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
-
-
-def runs_of(*keys: np.ndarray) -> np.ndarray:
-    """Where rows differ from the row before in any key."""
-    if not len(keys[0]):
-        return np.zeros(0, np.int64)
-    return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]))
-
-
 def summed_vectors(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """The sparse vectors of a slice of documents, added up by language and source, with the documents that hold each term.
 
