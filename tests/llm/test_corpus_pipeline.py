@@ -41,3 +41,18 @@ def test_rows_with_equal_or_no_ids_are_judged_one_by_one(spark, tmp_path):
     spark.createDataFrame([(1, text("item"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = frame([(5, text("item")), (5, text("d")), (None, text("item")), (None, text("e"))])
     assert rows(corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))) == [(0, text("e")), (5, text("d"))]
+
+
+def test_stages_take_clashing_columns_and_empty_tables(spark, sf001):
+    docs = tables.read_table(spark, sf001, "documents").limit(200)
+    for name in ("copy", "of", "id", "row", "kept", "features", "prediction", "n_words", "spans", "key"):
+        docs = docs.withColumn(name, F.lit("x"))
+    docs = tables.saved(spark, docs, work_dir(spark, "clashes"), "docs")
+    for name, stage in corpus_pipeline.STAGES:
+        got = stage(spark, docs, sf001)
+        assert got.count() > 0
+        if name != "packing":
+            assert got.columns == docs.columns
+            assert got.where("copy <> 'x' OR key <> 'x'").count() == 0
+        if name != "quality":
+            assert stage(spark, docs.limit(0), sf001).count() == 0

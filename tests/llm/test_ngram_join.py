@@ -53,7 +53,11 @@ ODD = [
 ]
 
 
-@pytest.mark.parametrize("rows", [ODD, made_up(1, 150, [5, 12, 40, 150, 400]), made_up(2, 120, [7, 9, 25, 90])])
+# Made-up texts under repeated ids, of which one links to a third document.
+REPEATED = [(5, "a b c d"), (5, " ".join(f"w{i}" for i in range(60))), (9, " ".join(f"w{i}" for i in range(59))), (9, "a b c e"), (5, "a b c d")]
+
+
+@pytest.mark.parametrize("rows", [ODD, REPEATED, REPEATED[::-1], made_up(1, 150, [5, 12, 40, 150, 400]), made_up(2, 120, [7, 9, 25, 90])])
 def test_groups_match_a_comparison_of_all_pairs(spark, tmp_path, rows):
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, a int, set_id int").repartition(4)
     got = ngram_join.near_equal_groups(spark, docs, str(tmp_path / "w")).collect()

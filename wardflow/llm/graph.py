@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.tables import saved
+from wardflow.llm.tables import forget, saved
 
 
 def components(spark: SparkSession, edges: DataFrame, folder: str, name: str = "component") -> DataFrame:
@@ -32,3 +32,4 @@ def components(spark: SparkSession, edges: DataFrame, folder: str, name: str = "
         joined = larger.join(least, F.col("a") == F.col("u"))
         edges = joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("u", "m")).distinct()
         edges = saved(spark, edges, folder, f"{name}-{step}")
+        forget(spark, folder, f"{name}-{step - 1}", *(f"{name}-{step}-{x}" for x in ("least", "larger", "smallest")))

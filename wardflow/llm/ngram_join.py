@@ -303,35 +303,39 @@ def near_equal_groups(
         for batch in slices(batches, "text", SLICE_BYTES):
             out = []
             sets = grams.sets(batch.column("text"))
-            for own, first, known, family, blocks in zip(sets, *(batch.column(c).to_pylist() for c in ("first", "set_id", "family", "blocks")), strict=True):
-                if set_id(own) != known:
+            for own, node, family, blocks in zip(sets, *(batch.column(c).to_pylist() for c in ("set_id", "family", "blocks")), strict=True):
+                if set_id(own) != node:
                     continue  # another row with the same key
-                block = first % blocks
+                block = node % blocks
                 for other in range(blocks):
                     low, high = min(block, other), max(block, other)
                     group = family % groups if blocks == 1 else hash((family, low, high)) % 2**62
-                    out.append((group, family, low, high, first, own.tobytes()))
+                    out.append((group, family, low, high, node, own.tobytes()))
             kinds = [pa.int64()] * 5 + [pa.binary()]
             columns = zip(*out, strict=True) if out else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["group", "family", "low", "high", "first", "own"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["group", "family", "low", "high", "node", "own"])
 
     def multiply(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(c, "ascending") for c in ("family", "low", "high", "first")])
+        block = block.sort_by([(c, "ascending") for c in ("family", "low", "high", "node")])
         name = np.stack([block.column(c).to_numpy() for c in ("family", "low", "high")], axis=1)
         group = np.cumsum(np.concatenate([[True], (name[1:] != name[:-1]).any(axis=1)]))
-        first, own = block.column("first").to_pylist(), block.column("own")
+        node, own = block.column("node").to_pylist(), block.column("own")
         found = []
         for a, b in runs(group):
-            kept = [i for i in range(a, b) if i == a or first[i] != first[i - 1]]
+            kept = [i for i in range(a, b) if i == a or node[i] != node[i - 1]]
             if len(kept) > 1:
-                found += [(first[kept[x]], first[kept[y]]) for x, y in links([np.frombuffer(own[i].as_buffer(), np.uint64) for i in kept], percent)]
+                found += [(node[kept[x]], node[kept[y]]) for x, y in links([np.frombuffer(own[i].as_buffer(), np.uint64) for i in kept], percent)]
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
-    texts = rows.join(wanted, F.col("doc_id") == F.col("first")).select("text", "first", "set_id", "family", "blocks")
-    placed = texts.mapInArrow(place, "group long, family long, low long, high long, first long, own binary")
+    texts = rows.join(wanted, F.col("doc_id") == F.col("first")).select("text", "set_id", "family", "blocks")
+    placed = texts.mapInArrow(place, "group long, family long, low long, high long, node long, own binary")
     linked = components(spark, placed.groupBy("group").applyInArrow(multiply, "a long, b long"), folder, "linked")
 
-    named = stand_in.join(linked, F.col("first") == F.col("node"), "left").select(F.col("set_id").alias("same"), F.coalesce("component", "first").alias("group_id"))
+    # A group is named by the smallest key in it.
+    held = stand_in.join(linked, F.col("set_id") == F.col("node"))
+    least = held.groupBy(F.col("component").alias("of")).agg(F.min("first").alias("group_id"))
+    named = linked.join(least, F.col("component") == F.col("of")).select("node", "group_id")
+    named = stand_in.join(named, F.col("set_id") == F.col("node"), "left").select(F.col("set_id").alias("same"), F.coalesce("group_id", "first").alias("group_id"))
     named = saved(spark, named, folder, "groups")
     joined = measured.join(named, (F.col("set_id") == F.col("same")) & (F.col("n_shingles") > 0), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))

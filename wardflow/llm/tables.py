@@ -27,6 +27,13 @@ def saved(spark: SparkSession, frame: DataFrame, folder: str, name: str) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def forget(spark: SparkSession, folder: str, *names: str) -> None:
+    """Deletes tables that `saved` wrote for this run and that nothing reads any more."""
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def parts_for(frame: DataFrame, column: str, bytes_each: int) -> int:
     """How many parts of about `bytes_each` the texts of a column fill."""
     total = frame.agg(F.sum(F.octet_length(column))).first()[0] or 0
