@@ -32,12 +32,21 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group that shares four fifths of its 5-word shingles."""
+    """Keeps the document with the smallest id of each group that shares four fifths of its 5-word shingles.
+
+    Rows without words, and so null texts, are copies of nothing.  Among equal
+    ids any one row of a group stays, and null ids come last.
+    """
     folder = work_dir(spark, "near-copies")
-    rows = numbered(spark, docs, folder)
+    rows = saved(spark, docs.withColumn(NUMBER, F.monotonically_increasing_id()), folder, "numbered")
     groups = ngram_join.near_equal_groups(spark, rows, folder, key=NUMBER, n=5, percent=80)
-    copies = saved(spark, groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")), folder, "copies")
-    return rows.join(copies, F.col(NUMBER) == F.col("copy"), "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    groups = saved(spark, groups.select(F.col("doc_id").alias(NUMBER), F.col("component_id").alias("of")), folder, "grouping")
+    large = groups.groupBy("of").count().where("count > 1").select("of")
+    members = groups.join(large, "of").join(rows.select(NUMBER, F.col("doc_id").alias("id")), NUMBER)
+    first = F.min(F.struct(F.col("id").isNull(), "id", NUMBER)).alias("first")
+    kept = members.groupBy("of").agg(first).select("of", F.col(f"first.{NUMBER}").alias("stays"))
+    copies = saved(spark, members.join(kept, "of").where(f"{NUMBER} <> stays").select(NUMBER), folder, "copies")
+    return rows.join(copies, NUMBER, "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
