@@ -15,6 +15,7 @@ word that occurs often is aligned only once for a slice of documents.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import pickle
 from collections.abc import Iterator
@@ -250,19 +251,19 @@ def aligned_slices(
                     side.append(Tokens(ids, np.cumsum(encoder.bytes[ids]) + batch.column(f"{name}_at")[row].as_py()))
                 yield fragment_row(batch.slice(row, 1), Fragment.of(aligner, *side))
 
-    def compose(block: pa.Table) -> pa.Table:
-        block = block.sort_by("part")
-        whole = composed(Aligner(a_file, b_file), [pickle.loads(f) for f in block.column("fragment").to_pylist()])
-        return pa.Table.from_batches([fragment_row(block.drop("part").rename_columns({"level": "part"}), whole)])
+    def compose(block: pa.Table) -> tuple[Aligner, list[Fragment]]:
+        return Aligner(a_file, b_file), [pickle.loads(f) for f in block.sort_by("part").column("fragment").to_pylist()]
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(a_file, b_file)
-        for batch in batches:
-            for name, number, data in zip(*(batch.column(c).to_pylist() for c in ("key", "document", "fragment")), strict=True):
-                f = composed(aligner, [Fragment.edge(), pickle.loads(data), Fragment.edge()])
-                good = not f.changed
-                row = {"key": name, **dict(zip(("n_a", "n_b", "n_groups", "n_links"), (f.n * good).tolist(), strict=True)), "groups_sha256": hashlib.sha256(f.text[:-1]).hexdigest() if good else ""}
-                yield slice_row(-1 - number, [row], f.pairs if good else NO_TOKEN, f.counts if good else NO_TOKEN, None)
+    def reduce(block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([fragment_row(block.drop("part").rename_columns({"level": "part"}), composed(*compose(block)))])
+
+    def close(block: pa.Table) -> pa.Table:
+        """The last level: what is open at either end of the document is a group as well."""
+        aligner, fragments = compose(block)
+        f = composed(aligner, [Fragment.edge(), *fragments, Fragment.edge()])
+        row = {"key": block.column("key")[0].as_py(), "groups_sha256": "" if f.changed else hashlib.sha256(f.text[:-1]).hexdigest()}
+        row |= dict(zip(("n_a", "n_b", "n_groups", "n_links"), f.n.tolist(), strict=True))
+        return pa.Table.from_batches([slice_row(-1 - block.column("document")[0].as_py(), [row], f.pairs, f.counts, None)])
 
     ranges = pa.schema([("document", pa.int64()), ("key", pa.int64()), ("part", pa.int64()), ("a_at", pa.int64()), ("a", pa.string()), ("b_at", pa.int64()), ("b", pa.string())])
     long = rows.where(length > range_bytes)
@@ -270,11 +271,11 @@ def aligned_slices(
     parts = saved(spark, long.mapInArrow(split, "document long, key long, part long, a_at long, a string, b_at long, b string"), folder, "ranges")
     kind = "document long, key long, part long, fragment binary"
     fragments = parts.repartition("document", "part").mapInArrow(read, kind)
-    width = most // range_bytes + 2
-    while width > 1:
-        fragments = fragments.withColumn("level", F.expr(f"part div {FAN_IN}")).groupBy("document", "level").applyInArrow(compose, kind)
-        width = -(-width // FAN_IN)
-    return saved(spark, rows.where(length <= range_bytes).mapInArrow(align, SLICES).union(fragments.mapInArrow(close, SLICES)), folder, "slices")
+    level = F.expr(f"part div {FAN_IN}")
+    for _ in range(math.ceil(math.log(most // range_bytes + 2, FAN_IN)) - 1):
+        fragments = fragments.withColumn("level", level).groupBy("document", "level").applyInArrow(reduce, kind)
+    long = fragments.groupBy("document").applyInArrow(close, SLICES)
+    return saved(spark, rows.where(length <= range_bytes).mapInArrow(align, SLICES).union(long), folder, "slices")
 
 
 def fragment_row(of: pa.RecordBatch | pa.Table, fragment: Fragment) -> pa.RecordBatch:
