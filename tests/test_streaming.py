@@ -55,6 +55,25 @@ def test_dialect_and_line_numbers(spark, home):
     assert [r.c1 for r in preview] == ["B1", "B2", "B3"]
 
 
+def test_quoted_text_is_kept_exactly(spark, home):
+    # Invented bills: the word NULL with and without quotes, a line break and commas within quotes, Windows line ends, a blank line.
+    write(home.root, "landing/billing/odd.csv", HEADER + '"NULL",NULL," NULL ","",,"a\n""b"",c", NULL \r\n\r\n"B2","null",null,"x","y","z","w"\r\n')
+    want = [("NULL", None, " NULL ", "", None, 'a\n"b",c', None, 2), ("B2", "null", "null", "x", "y", "z", "w", 3)]
+    columns = [*ENTITIES["billing"].columns, "src_line"]
+    rows = lambda frame: [tuple(r) for r in frame.select(*columns).orderBy("src_line").collect()]
+    assert rows(landing_scan(spark, home.root, "billing")) == want
+    assert sorted(tuple(r) for r in landing_preview(spark, home.root, "billing", (1, 4)).collect()) == [("B2", "x"), ("NULL", "")]
+    ingest.bulk_load(spark, home, "billing")
+    assert rows(raw_billing(spark, home)) == want
+
+
+@pytest.mark.parametrize("line", ['"a","b"', '"a" b,c,d,e,f,g,h', '"open,b,c,d,e,f,g', "a,b,c,d,e,f,g,h"])
+def test_malformed_lines_fail_with_the_file_name(spark, home, line):
+    write(home.root, "landing/billing/bad one.csv", HEADER + line + "\n")
+    with pytest.raises(Exception, match="bad one.csv"):
+        landing_scan(spark, home.root, "billing").count()
+
+
 def test_each_path_loads_once(spark, home):
     write(home.root, "landing/billing/2024-02-01/day1.csv", DAY1, 1706745600)
     ingest.bulk_load(spark, home, "billing")

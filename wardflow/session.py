@@ -10,9 +10,7 @@ from pyspark.sql import SparkSession
 # Settings every wardflow job relies on.  UTC makes date and hour boundaries
 # of instants reproducible; ANSI makes bad casts fail loudly unless a rule
 # asks for try_ semantics; AQE re-plans joins and coalesces or splits skewed
-# shuffle partitions at run time.  The CSV column-pruning switch makes a
-# malformed (ragged) line fail its load even when a query reads only some
-# of the columns.  Streaming state (join buffers, running totals, seen
+# shuffle partitions at run time.  Streaming state (join buffers, running totals, seen
 # keys) lives in RocksDB so it can grow beyond executor memory.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,7 +18,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.csv.parser.columnPruning.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -3,43 +3,37 @@
 Files for an entity land under ``<root>/landing/<entity>/`` (any depth).
 The landing dialect skips one header line and binds columns **by position**
 whatever the header says, reads unquoted ``NULL`` and empty unquoted fields
-as null, keeps quoted text exactly (empty text included), and fails the
-read on a ragged or unparsable line (``FAILFAST``).
+as null, keeps quoted text exactly (empty text and the word ``NULL``
+included), and fails the read on a ragged or unparsable line.
+
+Spark's own CSV reader forgets whether a field was quoted before it looks for
+nulls.  So a file is read as one text, which Spark's string functions cut into
+lines and fields.  That also gives every line its number.  Landed files are
+deliveries of moderate size: one task holds one file.
 
 Each loaded row carries its file (``src_file``, relative to the root), its
 line in that file (``src_line``, the header being line 1) and the file's
-modification time (``landed_at``).  A landed file is read whole by one task
-(``multiLine`` makes CSV files unsplittable), so the line number is a
-running count per file within a partition; ``number_lines`` computes it in
-Arrow batches with pandas, the only step that needs per-partition state.
+modification time (``landed_at``).
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wardflow.schemas import ENTITIES, Entity
 
-# CSV dialect of the landing zone.
-LANDING_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "nullValue": "NULL",
-    "mode": "FAILFAST",
-    "multiLine": "true",
-    "enforceSchema": "true",
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.csv",
-}
+LANDING_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
+# A line ends at a line break outside quotes, a field at a comma outside quotes.
+# Possessive quantifiers keep long texts from filling the stack.
+LINE = r'(?:[^"\n]++|"[^"]*+")++'
+FIELD = r',((?:[^",]++|"[^"]*+")*+)'
+QUOTED = r'^"(?:[^"]++|"")*+"$'
+BLANKS = " \t\r"
 
 # Streaming reads also load files whose modification time is far older than
 # the newest file already seen (the default would skip files older than 7 days).
@@ -68,83 +62,84 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.when(at > 0, F.substr(file_path, at + F.lit(len(prefix)))).otherwise(file_path)
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_DEFAULT = "10000"
+
+
 def prepare_session(spark: SparkSession) -> None:
-    """Settings the landing reads rely on.
+    """Keeps the listing of landed files short.
 
-    CSV column pruning is turned off so that a ragged line fails its load
-    even when a query reads only some columns.
+    A landing zone has one folder per delivery day, and Spark would start one
+    task for each to list it.  Unless the session chose its own value, listing
+    uses at most twice the default parallelism.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+    if spark.conf.get(LISTING_PARALLELISM, LISTING_DEFAULT) == LISTING_DEFAULT:
+        spark.conf.set(LISTING_PARALLELISM, str(2 * spark.sparkContext.defaultParallelism))
 
 
-def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, **options: str) -> DataFrame:
-    """Batch read of CSV files with the landing dialect and a declared schema."""
-    prepare_session(spark)
-    opts = {**LANDING_OPTIONS, **options}
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(schema).options(**opts).csv(paths)
-
-
-def _line_schema(spec: Entity) -> T.StructType:
-    return T.StructType(
-        [T.StructField(c.name, c.dtype, True) for c in spec.raw]
-        + [
-            T.StructField("_fp", T.StringType(), True),
-            T.StructField("landed_at", T.TimestampType(), True),
-            T.StructField("src_line", T.LongType(), True),
-        ]
-    )
+def unquoted(field: Column) -> Column:
+    """The value of one CSV field: quoted text as it stands, else null for ``NULL`` and nothing."""
+    bare = F.btrim(field, F.lit(BLANKS))
+    inner = F.replace(F.substring(bare, F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
+    return F.when(bare.startswith('"'), inner).when(~bare.isin("", "NULL"), bare)
 
 
-def number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Adds ``src_line`` (2 for the first data line) per file, across the batches of one partition.
+def csv_lines(files: DataFrame, width: int) -> DataFrame:
+    """One row per data line of whole CSV texts (column ``value``): ``fields``, ``src_line``, ``file_path`` and ``landed_at``.
 
-    Rows of a file arrive contiguously and in file order because each file
-    is read whole, sequentially, by the task that owns the partition.
+    Blank lines don't count.  An open quote, text beside a quoted field and a
+    line with more or fewer than ``width`` fields fail the job with the file's name.
     """
-    seen: dict[str, int] = {}
-    for pdf in batches:
-        if pdf.empty:
-            pdf["src_line"] = pd.Series(dtype="int64")
-            yield pdf
-            continue
-        offset = pdf["_fp"].map(lambda p: seen.get(p, 0)).astype("int64")
-        pdf["src_line"] = pdf.groupby("_fp", sort=False).cumcount().astype("int64") + offset + 2
-        for path, n in pdf.groupby("_fp", sort=False).size().items():
-            seen[path] = seen.get(path, 0) + int(n)
-        yield pdf
-
-
-def _with_load_columns(df: DataFrame, spec: Entity, root: str) -> DataFrame:
-    tagged = df.select(
-        *spec.columns,
-        F.col("_metadata.file_path").alias("_fp"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
-    lined = tagged.mapInPandas(number_lines, _line_schema(spec))
-    return lined.select(
-        *spec.columns,
-        relative_path(decoded_uri(F.col("_fp")), root).alias("src_file"),
-        "src_line",
-        "landed_at",
-    )
+    fail = lambda *what: F.raise_error(F.concat(F.lit("malformed CSV file "), decoded_uri(F.col("file_path")), *what))
+    text, name, time = F.col("value"), F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    whole = files.select(text, name.alias("file_path"), time.alias("landed_at"))
+    closed = F.when(quotes % 2 == 0, F.col("value")).otherwise(fail(F.lit(": a quote stays open")))
+    lines = F.filter(F.regexp_extract_all(closed, F.lit(LINE), F.lit(0)), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
+    rows = whole.select("file_path", "landed_at", F.posexplode(lines).alias("at", "line")).where("at > 0")
+    cut = rows.select("file_path", "landed_at", (F.col("at") + 1).cast("bigint").alias("src_line"),
+                      F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(FIELD), F.lit(1)).alias("parts"))
+    bare = lambda x: F.btrim(x, F.lit(BLANKS))
+    sound = (F.size("parts") == width) & F.forall("parts", lambda x: ~bare(x).startswith('"') | bare(x).rlike(QUOTED))
+    # As a filter, the test holds whatever columns a query reads.
+    checked = cut.where(F.when(sound, True).otherwise(fail(F.lit(", line "), F.col("src_line").cast("string"))))
+    return checked.select(F.transform("parts", unquoted).alias("fields"), "src_line", "file_path", "landed_at")
+
+
+def csv_scan(spark: SparkSession, path: str | Sequence[str], width: int) -> DataFrame:
+    """Data lines of all CSV files below a path (batch)."""
+    prepare_session(spark)
+    return csv_lines(spark.read.format("text").options(**LANDING_OPTIONS).load(path), width)
+
+
+def _raw_rows(lines: DataFrame, spec: Entity, root: str) -> DataFrame:
+    """Lines in the entity's raw layout; a value that doesn't fit its column's type fails the job."""
+    def typed(i: int, name: str, kind: str) -> Column:
+        value = F.col("fields")[i]
+        if kind == "string":
+            return value.alias(name)
+        wrong = F.raise_error(F.concat(F.lit("malformed CSV file "), decoded_uri(F.col("file_path")), F.lit(f": {name} is "), value))
+        return F.coalesce(value.try_cast(kind), F.when(value.isNotNull(), wrong.cast(kind))).alias(name)
+
+    return lines.select(
+        *[typed(i, c.name, c.dtype.simpleString()) for i, c in enumerate(spec.raw)],
+        relative_path(decoded_uri(F.col("file_path")), root).alias("src_file"), "src_line", "landed_at")
 
 
 def landing_scan(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Every landed file of an entity as raw rows with their load columns (batch)."""
     spec = ENTITIES[entity]
-    df = csv_scan(spark, entity_dir(root, entity), spec.raw_struct())
-    return _with_load_columns(df, spec, root)
+    return _raw_rows(csv_scan(spark, entity_dir(root, entity), len(spec.raw)), spec, root)
 
 
 def landing_stream(spark: SparkSession, root: str, entity: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed files of an entity as a stream of raw rows with their load columns."""
     spec = ENTITIES[entity]
     prepare_session(spark)
-    reader = spark.readStream.schema(spec.raw_struct()).options(**LANDING_OPTIONS, **STREAM_OPTIONS)
+    reader = spark.readStream.format("text").options(**LANDING_OPTIONS, **STREAM_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _with_load_columns(reader.csv(entity_dir(root, entity)), spec, root)
+    return _raw_rows(csv_lines(reader.load(entity_dir(root, entity)), len(spec.raw)), spec, root)
 
 
 def landing_manifest(spark: SparkSession, root: str, entities: Sequence[str] | None = None) -> DataFrame:
@@ -175,7 +170,5 @@ def landing_manifest(spark: SparkSession, root: str, entities: Sequence[str] | N
 
 def landing_preview(spark: SparkSession, root: str, entity: str, positions: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
     """Fields at the given 1-based positions of each data line, read as text; nothing is loaded."""
-    width = len(ENTITIES[entity].raw)
-    text = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
-    df = csv_scan(spark, entity_dir(root, entity), text)
-    return df.select(*[F.col(f"_c{p - 1}").alias(f"c{p}") for p in positions])
+    lines = csv_scan(spark, entity_dir(root, entity), len(ENTITIES[entity].raw))
+    return lines.select(*[F.col("fields")[p - 1].alias(f"c{p}") for p in positions])
