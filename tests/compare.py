@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("patients", "doctors", "appointments", "treatments", "billing")
+TABLES = ("patients", "doctors", "appointments", "treatments", "billing", "payment_history")
 
 
 def _norm(v):

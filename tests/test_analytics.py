@@ -38,6 +38,9 @@ CASES = [
     (quality.dedup_resent_rows, quality.DEDUP_RESENT_ROWS_SQL),
     (quality.merge_dim_patients, quality.MERGE_DIM_PATIENTS_SQL),
     (quality.dim_doctors_history, quality.DIM_DOCTORS_HISTORY_SQL),
+    (analytics.appointments_with_doctor_at_visit, analytics.APPOINTMENTS_WITH_DOCTOR_AT_VISIT_SQL),
+    (quality.repair_quarantined_bills, quality.REPAIR_QUARANTINED_BILLS_SQL),
+    (quality.resend_impact, quality.RESEND_IMPACT_SQL),
     (quality.validate_and_quarantine, quality.VALIDATE_AND_QUARANTINE_SQL),
 ]
 

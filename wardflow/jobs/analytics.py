@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.jobs.inputs import analytics, harmonized, raw
 from wardflow.jobs.reference_sql import WITH_ANALYTICS
-from wardflow.operators import sequences, statistics
+from wardflow.operators import sequences, statistics, versions
 from wardflow.plans import analytics as plans
 from wardflow.plans import reports
 
@@ -76,6 +77,16 @@ def unbilled_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def appointments_with_doctor_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each appointment with the specialization and branch that its doctor had on the day of the visit."""
+    history = versions.attribute_history(harmonized(spark, data_dir, "doctors"), "doctor_id", plans.DOCTOR_ATTRIBUTES, keep=("src_file", "src_line"))
+    visits = harmonized(spark, data_dir, "appointments").select("appointment_id", "doctor_id", "appointment_date", "src_file", "src_line")
+    history = history.select(F.col("doctor_id").alias("of"), "specialization", "hospital_branch", "valid_from", "src_file", "src_line")
+    found = versions.version_on_day(visits, history, "doctor_id", "appointment_date", ("specialization", "hospital_branch"), "of")
+    return found.select("appointment_id", "doctor_id", "appointment_date", "specialization", "hospital_branch",
+                        F.col("valid_from").alias("doctor_valid_from"), "src_file", "src_line")
+
+
 def doctor_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments and distinct patients per doctor and day."""
     return plans.doctor_daily_workload(analytics(spark, data_dir, "appointments"))
@@ -413,6 +424,22 @@ SELECT doctor_id,
 FROM known WHERE lower(trim(prev)) <> lower(trim(hospital_branch))
 """
 
+APPOINTMENTS_WITH_DOCTOR_AT_VISIT_SQL = WITH_ANALYTICS.rstrip() + """
+, marked AS (SELECT *, (first_name, last_name, specialization, phone_number, years_experience, hospital_branch, email) AS cur,
+                    lag((first_name, last_name, specialization, phone_number, years_experience, hospital_branch, email)) OVER w AS prev,
+                    row_number() OVER w AS n
+             FROM h_doctors WHERE doctor_id IS NOT NULL WINDOW w AS (PARTITION BY doctor_id ORDER BY landed_at, src_file, src_line)),
+starts AS (SELECT * FROM marked WHERE n = 1 OR prev IS DISTINCT FROM cur),
+picked AS (SELECT d.doctor_id, d.appointment_date, v.specialization, v.hospital_branch, v.landed_at AS valid_from
+           FROM (SELECT DISTINCT doctor_id, appointment_date FROM h_appointments) d
+           JOIN starts v ON v.doctor_id = d.doctor_id AND d.appointment_date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY d.doctor_id, d.appointment_date
+                                      ORDER BY v.landed_at < d.appointment_date + INTERVAL 1 DAY DESC,
+                                               CASE WHEN v.landed_at < d.appointment_date + INTERVAL 1 DAY THEN -n ELSE n END) = 1)
+SELECT appointment_id, a.doctor_id, a.appointment_date, specialization, hospital_branch, valid_from AS doctor_valid_from, src_file, src_line
+FROM h_appointments a LEFT JOIN picked p ON p.doctor_id = a.doctor_id AND p.appointment_date = a.appointment_date
+"""
+
 UNBILLED_TREATMENTS_SQL = WITH_ANALYTICS.rstrip() + """
 , t AS (SELECT * FROM h_treatments WHERE treatment_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY treatment_id ORDER BY landed_at DESC, src_file DESC, src_line DESC) = 1),

@@ -11,9 +11,11 @@ from wardflow.jobs.inputs import harmonized, raw
 from wardflow.jobs.reference_sql import RULES_SQL, WITH_ANALYTICS
 from wardflow.operators import quality, versions
 from wardflow.operators.aggregates import value_counts
+from wardflow.operators.harmonize import harmonize
+from wardflow.operators.repair import repair_dates
 from wardflow.plans.analytics import DOCTOR_ATTRIBUTES, PATIENT_ATTRIBUTES
 from wardflow.plans.layers import for_each_entity
-from wardflow.schemas import APPOINTMENTS, ENTITIES, REFERENCES
+from wardflow.schemas import APPOINTMENTS, BILLING, ENTITIES, LOAD_COLUMNS, REFERENCES
 from wardflow.session import work_dir
 
 
@@ -87,6 +89,41 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, failing)
 
 
+def repair_quarantined_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills whose date is only written differently, repaired and appended to the cleaned bills.
+
+    Bills that load cleanly form the harmonized table, the others a quarantine
+    in their raw form.  Repaired ones leave it; what still fails is written to
+    ``quarantine_left``.  Returns the harmonized table, with a mark on repaired rows.
+    """
+    root, bills = work_dir(spark, "repair"), quality.tag_failures(raw(spark, data_dir, "billing"), "billing")
+    columns = [*BILLING.columns, *LOAD_COLUMNS]
+    table = f"{root}/harmonized/billing"
+    harmonize("billing", bills.where("_fail IS NULL").select(*columns)).write.parquet(table)
+    bills.where("_fail IS NOT NULL").select(*columns).write.parquet(f"{root}/quarantine")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    repair_dates(spark, quarantine, "billing", "bill_date", table).write.parquet(f"{root}/quarantine_left")
+    failed = quarantine.select(F.col("src_file").alias("_file"), F.col("src_line").alias("_line")).distinct()
+    rows = spark.read.parquet(table)
+    marked = rows.join(failed, rows["src_file"].eqNullSafe(failed["_file"]) & rows["src_line"].eqNullSafe(failed["_line"]), "left")
+    return marked.select(*[c.name for c in BILLING.typed], "src_file", "src_line", F.col("_line").isNotNull().alias("repaired"))
+
+
+def resend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per re-sent file, how many of its rows repeat earlier rows exactly, change them or are new."""
+    parts = []
+    for entity in (*ENTITIES, "payment_history"):
+        rows = spark.read.parquet(f"{data_dir.rstrip('/')}/{entity}.parquet")
+        content = [c for c in rows.columns if c not in LOAD_COLUMNS]
+        told = versions.repeats_of_earlier(rows, content, content[0])
+        resent = told.where(F.substring_index("src_file", "/", -1).startswith("resend_"))
+        changed = F.col("known") & ~F.col("repeated")
+        parts.append(resent.groupBy(F.lit(entity).alias("entity"), "src_file").agg(
+            F.count("*").alias("rows"), F.count_if("repeated").alias("repeated"), F.count_if(changed).alias("changed"),
+            F.count_if(~F.col("repeated") & ~F.col("known")).alias("new_rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dedup_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments without re-sent copies: the first arrival of each distinct content, written out."""
     path = f"{work_dir(spark, 'dedup')}/appointments"
@@ -226,24 +263,29 @@ FROM starts
 """
 
 
+def _failing_sql(entity: str) -> list[tuple[str, str]]:
+    """Columns of a raw table that can fail the typed load, each with the condition under which it does."""
+    rules = RULES_SQL[entity]
+    converted = {"patients": ("date_of_birth", "registration_date"),
+                 "appointments": ("appointment_date", "appointment_time"),
+                 "treatments": ("treatment_date",), "billing": ("bill_date", "amount")}.get(entity, ())
+    tests = []
+    for col in ENTITIES[entity].typed:
+        cleaned = rules.get(col.name, "{c}").format(c=col.name)
+        cond = []
+        if col.name in converted:
+            cond.append(f"({col.name} IS NOT NULL AND ({cleaned}) IS NULL)")
+        if col.width is not None:
+            cond.append(f"coalesce(length({cleaned}) > {col.width}, false)")
+        if cond:
+            tests.append((col.name, " OR ".join(cond)))
+    return tests
+
 
 def _quarantine_sql() -> str:
     parts = []
-    for name, spec in ENTITIES.items():
-        rules = RULES_SQL[name]
-        converted = {"patients": ("date_of_birth", "registration_date"),
-                     "appointments": ("appointment_date", "appointment_time"),
-                     "treatments": ("treatment_date",), "billing": ("bill_date", "amount")}.get(name, ())
-        tests = []
-        for col in spec.typed:
-            cleaned = rules.get(col.name, "{c}").format(c=col.name)
-            cond = []
-            if col.name in converted:
-                cond.append(f"({col.name} IS NOT NULL AND ({cleaned}) IS NULL)")
-            if col.width is not None:
-                cond.append(f"coalesce(length({cleaned}) > {col.width}, false)")
-            if cond:
-                tests.append((col.name, " OR ".join(cond)))
+    for name in ENTITIES:
+        tests = _failing_sql(name)
         name_case = "CASE " + " ".join(f"WHEN {t} THEN '{c}'" for c, t in tests) + " END"
         value_case = "CASE " + " ".join(f"WHEN {t} THEN CAST({c} AS VARCHAR)" for c, t in tests) + " END"
         parts.append(
@@ -254,3 +296,34 @@ def _quarantine_sql() -> str:
 
 
 VALIDATE_AND_QUARANTINE_SQL = _quarantine_sql()
+
+
+def _repair_sql() -> str:
+    fails = " OR ".join(f"({t})" for _, t in _failing_sql("billing"))
+    cleaned = ", ".join(f"{RULES_SQL['billing'].get(c.name, '{c}').format(c=c.name)} AS {c.name}" for c in BILLING.typed)
+    return f"""
+WITH rewritten AS (
+  SELECT * REPLACE (regexp_replace(regexp_replace(bill_date, '^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})$', '\\3/\\2/\\1'),
+                                   '^([0-9]{{1,2}})[.]([0-9]{{1,2}})[.]([0-9]{{4}})$', '\\1/\\2/\\3') AS bill_date)
+  FROM billing WHERE {fails})
+SELECT {cleaned}, src_file, src_line, false AS repaired FROM billing WHERE NOT ({fails})
+UNION ALL
+SELECT {cleaned}, src_file, src_line, true FROM rewritten WHERE NOT ({fails})
+"""
+
+
+REPAIR_QUARANTINED_BILLS_SQL = _repair_sql()
+
+
+def _resend_sql() -> str:
+    columns = {**{name: spec.columns for name, spec in ENTITIES.items()}, "payment_history": ["change_id", "bill_id", "payment_status", "changed_at"]}
+    return _unpivot_sql([
+        f"SELECT '{name}' AS entity, src_file, count(*) AS rows, count(*) FILTER (WHERE same_at < landed_at) AS repeated, "
+        f"count(*) FILTER (WHERE same_at = landed_at AND id_at < landed_at) AS changed, "
+        f"count(*) FILTER (WHERE same_at = landed_at AND coalesce(id_at = landed_at, true)) AS new_rows "
+        f"FROM (SELECT *, min(landed_at) OVER (PARTITION BY {', '.join(cols)}) AS same_at, "
+        f"CASE WHEN {cols[0]} IS NOT NULL THEN min(landed_at) OVER (PARTITION BY {cols[0]}) END AS id_at FROM {name}) "
+        f"WHERE regexp_matches(src_file, '(^|/)resend_[^/]*$') GROUP BY src_file" for name, cols in columns.items()])
+
+
+RESEND_IMPACT_SQL = _resend_sql()

@@ -68,14 +68,15 @@ def merge_current_state(state: DataFrame, updates: DataFrame, key: str, attribut
 
 
 def attribute_history(cleaned: DataFrame, key: str, attributes: Sequence[str],
-                      slices: int | None = None) -> DataFrame:
+                      slices: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Type-2 history: a new version whenever an attribute differs from the previous row of the id.
 
     Rows of one id are ordered by arrival; identical re-sent rows start
     nothing.  Each version carries ``valid_from`` (arrival of the row that
     started it), ``valid_to`` (start of the next version, null if none) and
     ``is_current``.  Previous and next rows come from ``lag_by_key``, so a
-    very busy id is spread over many tasks.
+    very busy id is spread over many tasks.  ``keep`` names further columns
+    of the starting row to return.
     """
     rows = cleaned.where(F.col(key).isNotNull())
     attrs = F.struct(*[F.col(a) for a in attributes])
@@ -85,10 +86,49 @@ def attribute_history(cleaned: DataFrame, key: str, attributes: Sequence[str],
     starts = with_prev.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(attrs)).drop("_prev")
     with_next = lag_by_key(starts, key, backward, F.col("landed_at"), "valid_to", slices)
     return with_next.select(
-        key, *attributes, F.col("landed_at").alias("valid_from"), "valid_to",
+        key, *attributes, F.col("landed_at").alias("valid_from"), "valid_to", *keep,
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def version_on_day(rows: DataFrame, history: DataFrame, key: str, date: str, attributes: Sequence[str],
+                   history_key: str) -> DataFrame:
+    """Adds to each row the attributes that its key had at the end of a day (UTC), and their ``valid_from``.
+
+    ``history`` comes from ``attribute_history`` with ``src_file`` and
+    ``src_line`` kept, which order versions that began together.  A day before
+    the first version takes the first one; a null key or date and an unknown
+    key take nulls.  Versions are matched with distinct days only, so a key
+    with very many rows costs no more than its calendar.
+    """
+    began = F.struct(F.col("valid_from"), F.col("src_file"), F.col("src_line"))
+    payload = F.struct(*attributes, "valid_from")
+    in_force = F.unix_micros("valid_from") < (F.unix_date("_day").cast("long") + 1) * 86_400_000_000
+    days = rows.where(F.col(key).isNotNull() & F.col(date).isNotNull()).select(F.col(key).alias("_key"), F.col(date).alias("_day")).distinct()
+    matched = days.join(history, F.col("_key") == F.col(history_key)).groupBy("_key", "_day").agg(
+        F.max_by(payload, F.when(in_force, began)).alias("_last"), F.min_by(payload, began).alias("_first"))
+    found = F.coalesce("_last", "_first")
+    matched = matched.select("_key", "_day", *[found[c].alias(f"_v_{c}") for c in (*attributes, "valid_from")])
+    joined = rows.join(matched, (F.col(key) == F.col("_key")) & (F.col(date) == F.col("_day")), "left")
+    return joined.select(*rows.columns, *[F.col(f"_v_{c}").alias(c) for c in (*attributes, "valid_from")])
+
+
+def repeats_of_earlier(rows: DataFrame, content: Sequence[str], key: str) -> DataFrame:
+    """Adds ``repeated`` (an earlier arrival has the same content) and ``known`` (one has the same non-null key).
+
+    Only the first arrival of each content and key is looked up, so a row that
+    was sent very often is aggregated before it is joined.
+    """
+    first = rows.groupBy(*[F.col(c).alias(f"_c_{c}") for c in content]).agg(F.min("landed_at").alias("_content_at"))
+    same = None
+    for c in content:
+        test = F.col(c).eqNullSafe(F.col(f"_c_{c}"))
+        same = test if same is None else same & test
+    ids = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_id")).agg(F.min("landed_at").alias("_id_at"))
+    joined = rows.join(first, same).join(ids, F.col(key) == F.col("_id"), "left")
+    return joined.select(*rows.columns, (F.col("_content_at") < F.col("landed_at")).alias("repeated"),
+                         F.coalesce(F.col("_id_at") < F.col("landed_at"), F.lit(False)).alias("known"))
+
+
 def drop_resent_copies(df: DataFrame, content: Sequence[str]) -> DataFrame:
     """One row per group of rows equal in ``content`` (null equals null): the first arrival."""
     first = F.min(F.struct(*[F.col(c) for c in ARRIVAL_KEY])).alias("_first")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +56,18 @@ def table_scan(spark: SparkSession, path: str, drop_load: bool = False) -> DataF
     return df.drop(*LOAD_COLUMNS) if drop_load else df
 
 
-def insert_select(df: DataFrame, path: str, layout: Sequence[Column], strict: bool = False) -> None:
-    """Appends a query result by position after holding it to the layout."""
-    conform_to_schema(df, layout, strict=strict, by_position=True, keep=LOAD_COLUMNS).write.mode(
-        "append"
-    ).parquet(path)
+def insert_select(df: DataFrame, path: str, layout: Sequence[Column], strict: bool = False, once_by: Sequence[str] = ()) -> None:
+    """Appends a query result by position after holding it to the layout.
+
+    With ``once_by``, rows whose values in those columns the table holds
+    already are left out (null equals null), so a rerun adds nothing, and a run
+    that broke off can be repeated.
+    """
+    rows = conform_to_schema(df, layout, strict=strict, by_position=True, keep=LOAD_COLUMNS)
+    if once_by:
+        held = df.sparkSession.read.schema(rows.schema).parquet(path).select(*[F.col(c).alias(f"_held_{c}") for c in once_by])
+        rows = rows.join(held, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in once_by]), "left_anti")
+    rows.write.mode("append").parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
