@@ -96,4 +96,4 @@ def test_sketches_of_similar_sets_agree():
             union = rng.integers(0, 2**64, n, dtype=np.uint64)
             cut = rng.integers(0, 1 + 15 * n // 100)
             a, b = union[cut:], union[:n - (15 * n // 100 - cut)]
-            assert np.bitwise_count(ngram_join.sketch(a) ^ ngram_join.sketch(b))[0] <= ngram_join.bits_apart(85)
+            assert ngram_join.bits_between(ngram_join.sketch(a), ngram_join.sketch(b))[0] <= ngram_join.bits_apart(85)

@@ -4,7 +4,7 @@ The overlap of all documents is the product of the document by n-gram matrix
 with its transpose.  Only blocks of it that can hold a large overlap are
 computed.  Two sets that are similar enough differ in few n-grams for their
 size.  So each set is split by hash into more parts than can differ, and
-similar sets have a part in common.  A sketch of 64 bits tells most other sets
+similar sets have a part in common.  A sketch of 128 bits tells most other sets
 with an equal part apart from them.  What remains forms families; the product
 runs within families, large ones cut into blocks.
 """
@@ -36,11 +36,13 @@ DENSE = 24
 # Parts with fewer n-grams are kept back where the others suffice.
 SMALL_PART = 3
 
+SKETCH_BITS = 128
+
 _random = np.random.default_rng(20_011)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[0x41:0x5B] = _BYTE[0x61:0x7B]
 _PLACE = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_ORDERS = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ORDERS = _random.integers(1, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _SPACE = 0xD6E8FEB86659FD93, np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -95,8 +97,8 @@ class Ngrams:
 
 def bits_apart(percent: int) -> int:
     """Sketches of sets that link differ in more bits than this with a chance of a few in a billion."""
-    differs, chance, bits = (100 - percent) / 200, 0.0, 64
-    while bits and (chance := chance + math.comb(64, bits) * differs**bits * (1 - differs) ** (64 - bits)) < 5e-9:
+    differs, chance, bits = (100 - percent) / 200, 0.0, SKETCH_BITS
+    while bits and (chance := chance + math.comb(SKETCH_BITS, bits) * differs**bits * (1 - differs) ** (SKETCH_BITS - bits)) < 5e-9:
         bits -= 1
     return bits
 
@@ -107,11 +109,16 @@ def set_id(own: np.ndarray) -> int:
 
 
 def sketch(own: np.ndarray) -> np.ndarray:
-    """One bit of the first n-gram under each of 64 orders; similar sets agree in most bits."""
-    first = np.full(64, np.uint64(2**64 - 1))
+    """One bit of the first n-gram under each of many orders, in one row of words; similar sets agree in most bits."""
+    first = np.full(SKETCH_BITS, np.uint64(2**64 - 1))
     for i in range(0, len(own), 1024):
         first = np.minimum(first, (own[i:i + 1024, None] * _ORDERS).min(axis=0))
-    return np.packbits((spread(first) & np.uint64(1)).astype(np.uint8)).view("<u8")
+    return np.packbits((spread(first) & np.uint64(1)).astype(np.uint8)).view("<u8")[None, :]
+
+
+def bits_between(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits sketches differ."""
+    return sum(np.bitwise_count(one[..., w] ^ other[..., w]) for w in range(SKETCH_BITS // 64))
 
 
 class Parts:
@@ -159,7 +166,7 @@ def forest(near: np.ndarray) -> Iterator[tuple[int, int]]:
     yield from ((i, int(r)) for i, r in enumerate(label) if i != r)
 
 
-def connected(sketches: np.ndarray, apart: int, at_once: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def connected(sketches: np.ndarray, apart: int, at_once: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ties that connect all sketches which differ in `apart` bits at most, directly or through others.
 
     What is tied already is not compared with one another, so a large group of
@@ -169,8 +176,8 @@ def connected(sketches: np.ndarray, apart: int, at_once: int = 256) -> Iterator[
     while len(left):
         found, left = left[:1], left[1:]
         while len(found) and len(left):
-            some, found = found[:at_once], found[at_once:]
-            near = np.bitwise_count(sketches[some][:, None] ^ sketches[left][None, :]) <= apart
+            some, found = np.split(found, [max(1, at_once // len(left))])
+            near = bits_between(sketches[some][:, None], sketches[left][None, :]) <= apart
             hit = near.any(axis=0)
             yield some[near.argmax(axis=0)[hit]], left[hit]
             found, left = np.concatenate([found, left[hit]]), left[~hit]
@@ -189,7 +196,7 @@ def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, apart:
     g, v, s = group[small], node[small], sketches[small]
     for k in range(1, few):
         same = np.flatnonzero(g[k:] == g[:-k])
-        same = same[np.bitwise_count(s[same] ^ s[same + k]) <= apart]
+        same = same[bits_between(s[same], s[same + k]) <= apart]
         out.append(np.stack([v[same], v[same + k]], axis=1))
     for begin, n in zip(begins[size > few], size[size > few], strict=True):
         own = node[begin:begin + n]
@@ -273,14 +280,14 @@ def near_equal_groups(
                 rows = runs_of(bucket[at])
                 node, sketches = np.fromiter(sets, np.int64)[owner[at]], np.concatenate([sketch(s) for s in sets.values()])[owner[at]]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(bucket[at][rows]), packed(node, rows), packed(sketches, rows), packed(np.diff(np.append(at, len(owner))).astype("<u4"), rows),
+                    pa.array(bucket[at][rows]), packed(node, rows), packed(sketches.reshape(-1), rows * sketches.shape[1]), packed(np.diff(np.append(at, len(owner))).astype("<u4"), rows),
                     packed((signature >> np.uint64(32)).astype("<u4"), at[rows]),
                 ], names=["bucket", "node", "sketch", "signatures", "halves"])
 
     def tie(bucket: pa.Table) -> pa.Table:
         column = lambda c, t: np.frombuffer(b"".join(bucket.column(c).to_pylist()), t)
         n = column("signatures", "<u4")
-        pairs = candidates(column("halves", "<u4"), np.repeat(column("node", "<i8"), n), np.repeat(column("sketch", "<u8"), n), apart)
+        pairs = candidates(column("halves", "<u4"), np.repeat(column("node", "<i8"), n), np.repeat(column("sketch", "<u8").reshape(-1, SKETCH_BITS // 64), n, axis=0), apart)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     measured = saved(spark, rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), folder, "sets")
