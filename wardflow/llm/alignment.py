@@ -106,6 +106,10 @@ class Aligner:
         sides = ((len(self.a.bytes), "|"), (len(self.b.bytes), ";"))
         self.names = pa.array([f"{i}{mark}" for size, last in sides for i in range(size) for mark in (",", last)], pa.large_binary())
 
+    def close(self) -> None:
+        self.a.close()
+        self.b.close()
+
     def links(self, a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Both ids of every two tokens that overlap as one number, and the place of the first one in `a`."""
         low = np.searchsorted(b.ends, a.ends - self.a.bytes[a.ids], side="right")
@@ -232,6 +236,7 @@ def aligned_slices(
         aligner = Aligner(a_file, b_file)
         for number, batch in zip(numbers(), (x for some in batches for x in slices([some], "text", SLICE_BYTES)), strict=False):
             yield whole_documents(aligner, number, batch)
+        aligner.close()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (name, value) in zip(numbers(), ((k, t) for b in batches for k, t in zip(b.column("key").to_pylist(), b.column("text"), strict=True)), strict=False):
@@ -250,6 +255,7 @@ def aligned_slices(
                     ids = encoder.encode(batch.column(name)[row:row + 1])[0].astype(np.int64)
                     side.append(Tokens(ids, np.cumsum(encoder.bytes[ids]) + batch.column(f"{name}_at")[row].as_py()))
                 yield fragment_row(batch.slice(row, 1), Fragment.of(aligner, *side))
+        aligner.close()
 
     def compose(block: pa.Table) -> tuple[Aligner, list[Fragment]]:
         return Aligner(a_file, b_file), [pickle.loads(f) for f in block.sort_by("part").column("fragment").to_pylist()]

@@ -118,6 +118,7 @@ def pack(
             for i, k in enumerate(batch.column("key").to_pylist()):
                 done += packer.add(k, ids[starts[i]:starts[i + 1]])
             yield written(done)
+        encoder.close()
         yield written(list(packer.finish()))
 
     return documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(rows, PIECES)

@@ -182,6 +182,7 @@ def write_tokens(
 
         if (first := next((b for b in batches if b.num_rows), None)) is not None:
             n, total = write_shard(path, encoded(first), wide)
+            encoder.close()
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()), "path": [path],
                 "n_documents": pa.array([n], pa.int64()), "n_tokens": pa.array([total], pa.int64()),

@@ -58,6 +58,11 @@ class Encoder:
             cls._open[cls, path] = cls(path)
         return cls._open[cls, path]
 
+    def close(self) -> None:
+        """Gives back the memory of learnt pieces at the end of a task; the worker process lives on for other work."""
+        self._forget()
+        pa.default_memory_pool().release_unused()
+
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
