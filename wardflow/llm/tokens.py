@@ -29,7 +29,7 @@ _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B,
 _WIDE_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200F}\\x{2028}-\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}\\x{0300}-\\x{036F}]"
 
 # Texts that are encoded whole are long, so the ids that a worker remembers are bounded as well.
-_CACHE_IDS = 4_000_000
+_CACHE_IDS = 8_000_000
 
 
 class Encoder:
@@ -37,7 +37,7 @@ class Encoder:
 
     _open: dict[tuple[type, str], Encoder] = {}
     # Pieces that a worker remembers.
-    most_pieces = 400_000
+    most_pieces = 1_000_000
     # Whether letters and punctuation never share a token.
     parts_marks = True
 
