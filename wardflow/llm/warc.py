@@ -27,6 +27,8 @@ RECORDS = "page_id long, url string, record_type string, digest string, payload_
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Records closer together than this come in one read, as long as the read stays below the second figure.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+# Records that start within one such stretch of a file are read by one task.
+BLOCK_BYTES = 32 << 20
 
 
 def record(kind: str, page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -147,9 +149,12 @@ def read_records(index: DataFrame) -> DataFrame:
                 if place is not None:
                     run.append(place)
 
-    # Blocks of 64 MB keep the neighbours of one file together without giving a whole file to one task.
-    block = F.floor(F.col("offset") / (64 << 20))
-    return index.select("path", "offset", "length").repartition("path", block).mapInArrow(fetch, RECORDS)
+    # Blocks keep the neighbours of one file together without giving a whole file to one task.
+    # Index rows are tiny, so the number of tasks follows from what they name.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, total // BLOCK_BYTES + 1)
+    places = index.select("path", "offset", "length").repartition(tasks, "path", F.floor(F.col("offset") / BLOCK_BYTES))
+    return places.mapInArrow(fetch, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
