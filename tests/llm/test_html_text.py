@@ -33,6 +33,15 @@ def test_a_head_without_an_end_tag_ends_where_the_body_begins():
         assert [text for _, text in html_text.Tree(page).blocks] == [words]
 
 
+def test_scripts_and_controls_do_not_split_a_paragraph():
+    blocks = lambda page: [text for _, text in html_text.Tree(page).blocks]
+    for inner in ("<script>var x = '<p>';</script>", "<noscript><div>no</div><p>no</p></noscript>", "<svg><title>no</title><g><text>no</text></g></svg>",
+                  "<button>no</button>", "<label>no <input name=a></label>", "<input>", "<video><source src=a><p>no</video>", "<embed>", "</div>", "<x-y></x-y>"):
+        for tag in ("p", "h2", "li") if inner[1] != "x" else ("p",):
+            assert blocks(f"<body><{tag}>one {inner}two</{tag}>three") == ["one two", "three"], (inner, tag)
+    assert blocks("<p>one<div>two</div>three</p>four<hr>five") == ["one", "two", "three", "four", "five"]
+
+
 def test_learns_from_marked_pages_and_reads_others(spark):
     pages = spark.createDataFrame([(PAGE.replace("{0}", "article"),)] * 30, "html string")
     other = re.sub("</?article>", lambda m: m[0].replace("article", "div"), PAGE.replace("{0}", "article"))

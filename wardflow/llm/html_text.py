@@ -26,14 +26,25 @@ FRAME, ARTICLE, EXTRA = range(3)
 
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-    "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "map", "mark", "output", "picture", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
+    "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-UNSEEN = {"script", "style", "template", "noscript", "title", "head", "svg", "textarea", "select", "object", "iframe"}
+# Elements whose text no reader of the article wants; the text around them goes on as if they weren't there.
+UNSEEN = {
+    "audio", "button", "canvas", "datalist", "head", "iframe", "label", "meter", "noscript", "object", "progress", "script", "select", "style", "svg",
+    "template", "textarea", "title", "video",
+}
+# Elements that end an open paragraph.
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+    "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre",
+    "search", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
+}
 # What can stand in a head; anything else ends it, even without an end tag.
 HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements that hold something other than the article, and words in class, id or role that say so.
-EXTRA_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "input", "label", *UNSEEN}
+EXTRA_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset", "input", *UNSEEN}
 EXTRA_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo",
     "cookie", "cookies", "consent", "disqus", "footer", "form", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -56,6 +67,8 @@ class Tree(HTMLParser):
         self.blocks: list[tuple[int, str]] = []
         self.stack: list[tuple[str, int]] = [("#page", 0)]
         self.unseen = self.links = 0
+        # The element that holds the text gathered so far.
+        self.owner = 0
         # Place of an open head on the stack.
         self.head = 0
         self.text: list[str] = []
@@ -67,8 +80,8 @@ class Tree(HTMLParser):
         if self.text:
             joined = " ".join("".join(self.text).split())
             if joined:
-                self.blocks.append((self.stack[-1][1], joined))
-                self.length[self.stack[-1][1]] += len(joined)
+                self.blocks.append((self.owner, joined))
+                self.length[self.owner] += len(joined)
             self.text = []
 
     def close_from(self, depth: int) -> None:
@@ -83,15 +96,17 @@ class Tree(HTMLParser):
         if self.head and tag not in HEAD and all(t != "template" for t, _ in self.stack[self.head:]):
             self.flush()
             self.close_from(self.head)
-        if tag in INLINE:
+        aside = tag in UNSEEN or tag in VOID and tag != "hr"
+        if tag in INLINE or self.stack[-1][0] == "p" and not aside and tag not in BLOCKS:
             self.links += tag == "a"
-            if tag == "br":
+            if tag == "br" and self.text:
                 self.text.append(" ")
             return
-        self.flush()
-        self.links = 0
+        if not aside and not self.unseen:
+            self.flush()
+            self.links = 0
         # A new block ends an open paragraph; list items, rows and cells end the one before.
-        while self.stack[-1][0] == "p" or self.stack[-1][0] == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
+        while self.stack[-1][0] == "p" and not aside or self.stack[-1][0] == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
             self.stack.pop()
         named = [v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")]
         self.parent.append(self.stack[-1][1])
@@ -113,16 +128,18 @@ class Tree(HTMLParser):
         if tag in INLINE:
             self.links -= tag == "a" and self.links > 0
             return
-        self.flush()
-        self.links = 0
         depth = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i][0] == tag), 0)
         if depth:
             self.close_from(depth)
+        if not self.unseen and (depth and tag not in UNSEEN or tag == "p"):
+            self.flush()
+            self.links = 0
 
     def handle_data(self, data: str) -> None:
         if self.head == len(self.stack) - 1 and self.head and data.strip():
             self.close_from(self.head)
         if not self.unseen:
+            self.owner = self.stack[-1][1]
             self.text.append(data)
             if self.links:
                 self.linked[self.stack[-1][1]] += len(data)
