@@ -1,3 +1,6 @@
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,8 +27,10 @@ def test_parts_and_rules(spark, url, host, path, rule):
 
 def featured(spark, rows):
     urls = spark.createDataFrame(rows, "page_id long, url string, blocked int, depth string")
+    for name in ("features", "prediction", "probability", "rawPrediction", "host_blocked", "label"):
+        urls = urls.withColumn(name, F.lit("x"))
     host, path = url_filter.parts(F.col("url"))
-    return url_filter.lexical(urls.drop("depth").withColumns({"host": host, "path": path}))
+    return url_filter.lexical(urls.withColumns({"host": host, "path": path}))
 
 
 def test_trees_learn_shapes_of_urls(spark):
@@ -39,6 +44,19 @@ def test_trees_learn_shapes_of_urls(spark):
     assert right >= 95
 
 
+def test_features_match_a_plain_count(spark):
+    urls = ["http://a-b.example.org/x/y1.html?q=1&r=22#s=3", "https://h.net", "", None, "é://É/ü?=&a=", "http://a.b/" + "x" * 5000]
+    rows = {r["url"]: r for r in featured(spark, [(i, u, 0, "x") for i, u in enumerate(urls)]).collect()}
+    for url in urls:
+        text, row = url or "", rows[url]
+        shares = [text.count(c) / len(text) for c in set(text)]
+        assert row["url_length"] == len(text) and row["depth"] == row["path"].count("/")
+        assert row["host_dots"] == row["host"].count(".") and row["host_hyphens"] == row["host"].count("-")
+        assert row["digit_ratio"] == pytest.approx(sum(c in "0123456789" for c in text) / max(1, len(text)))
+        assert row["entropy"] == pytest.approx(-sum(s * math.log2(s) for s in shares), abs=1e-9)
+        assert row["parameters"] == len(re.findall("[?&][^?&=#]+=", text))
+
+
 def test_one_verdict_or_none_to_learn_from(spark):
     pages = featured(spark, [(1, "http://a.net/", 1, "x"), (2, None, 1, "x"), (2, "", 1, "x")])
     assert {r["guess"] for r in url_filter.train(pages).judge(pages).collect()} == {"block"}

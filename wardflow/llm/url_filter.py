@@ -26,6 +26,8 @@ FEATURES = [
     "url_length", "host_length", "path_length", "depth", "host_dots", "host_hyphens", "digit_ratio", "entropy",
     "parameters", "host_blocked", "path_blocked",
 ]
+# The trees' own columns, named apart from those that pages may have.
+TREES = {name: f"_url_{name}" for name in ("featuresCol", "predictionCol", "rawPredictionCol", "probabilityCol")}
 # Endings are counted in a fixed number of buckets, so their statistics have a fixed size.
 BUCKETS = 1024
 
@@ -48,7 +50,10 @@ def ruled(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFr
 
 
 def lexical(pages: DataFrame) -> DataFrame:
-    """Adds the features that a URL has by itself; a null URL counts as empty."""
+    """Adds the features that a URL has by itself; a null URL counts as empty.
+
+    Columns of the same names are replaced.
+    """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     characters = F.filter(F.split(url, ""), lambda c: c != "")
     length = F.greatest(F.length(url), F.lit(1))
@@ -72,16 +77,18 @@ class UrlModel:
         self.trees, self.endings, self.usual = trees, endings, usual
 
     def features(self, pages: DataFrame) -> DataFrame:
+        pages = pages.drop(*[f"{side}_blocked" for side in self.endings])
         for side, known in self.endings.items():
             # At most BUCKETS rows.
             pages = pages.join(F.broadcast(known), f"{side}_bucket", "left").fillna({f"{side}_blocked": self.usual})
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(pages)
+        return VectorAssembler(inputCols=FEATURES, outputCol=TREES["featuresCol"]).transform(pages)
 
     def judge(self, pages: DataFrame) -> DataFrame:
         """Adds `guess`, allow or block, to pages with lexical features."""
         if self.trees is None:
             return pages.withColumn("guess", F.lit("block" if self.usual > 0.5 else "allow"))
-        return self.trees.transform(self.features(pages)).withColumn("guess", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
+        judged = self.trees.transform(self.features(pages))
+        return judged.withColumn("guess", F.when(F.col(TREES["predictionCol"]) == 1, "block").otherwise("allow")).drop(*TREES.values())
 
 
 def train(labelled: DataFrame, max_rows: int = 20_000, trees: int = 12, depth: int = 4) -> UrlModel:
@@ -101,14 +108,21 @@ def train(labelled: DataFrame, max_rows: int = 20_000, trees: int = 12, depth: i
     model = UrlModel(None, endings, usual)
     if 0 < blocked < n:
         keep = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < max(1, round(1_000_000 * min(1.0, max_rows / n)))
-        sample = model.features(labelled.where(keep)).select("features", F.col("blocked").cast("double").alias("label"))
+        sample = model.features(labelled.where(keep)).select(TREES["featuresCol"], F.col("blocked").cast("double").alias("label"))
         if sample.select("label").distinct().count() == 2:
-            model.trees = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, stepSize=0.3, seed=7).fit(sample)
+            booster = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, stepSize=0.3, seed=7)
+            for name, column in TREES.items():
+                booster.set(booster.getParam(name), column)
+            model.trees = booster.fit(sample)
     return model
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judges every page's URL; pages that a rule decides are the labelled URLs that the trees learn from."""
+    """Judges every page's URL; pages that a rule decides are the labelled URLs that the trees learn from.
+
+    A null URL has no host and no path and is judged like an empty one.  Repeated
+    rows are judged alike, each with a row of its own.
+    """
     pages = read_table(spark, data_dir, "pages").select(F.col("page_id"), F.col("url").cast("string").alias("url"))
     host, path = parts(F.col("url"))
     pages = lexical(ruled(pages.withColumns({"host": host, "path": path})))
