@@ -34,6 +34,28 @@ def test_training_sees_whole_texts(spark, monkeypatch):
     assert np.array_equal(seen[0], quality_model.chunks(pa.array([text]))[0])
 
 
+def test_a_tiny_share_still_trains(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_model.ByteNet, "fit", lambda self, rows, owner, label: seen.append(len(label)) or self)
+    docs = spark.createDataFrame([(i, "some text") for i in range(50)], "doc_id long, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    quality_model.train(docs, labels, max_bytes=0)
+    quality_model.train(docs, labels)
+    assert seen[0] == 1 and seen[1] == docs.where(~quality_model.held_out(F.col("doc_id"))).count()
+
+
+def test_responses_match_a_plain_loop():
+    net, texts = quality_model.ByteNet(), ["", "abc", "a longer text " * 60]
+    for text, score in zip(texts, net.score(pa.array(texts)), strict=True):
+        rows = quality_model.chunks(pa.array([text]))[0]
+        strongest = np.zeros(quality_model.FILTERS)
+        for row in rows:
+            places = range(0, quality_model.CHUNK - quality_model.WIDTH + 1, quality_model.STRIDE)
+            best = [max(sum(net.table[j, row[i + j], f] for j in range(quality_model.WIDTH)) for i in places) for f in range(quality_model.FILTERS)]
+            strongest += np.maximum(np.array(best) + net.bias, 0) / len(rows)
+        assert abs(score - 1 / (1 + np.exp(-(strongest @ net.weight + net.base[0])))) < 1e-5
+
+
 def test_odd_rows_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None, "x"), (1, "", "x"), (None, "text", "x"), (2, "long " * 50_000, "x")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 1), (2, 0)], "doc_id long, quality int")

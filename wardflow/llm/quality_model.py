@@ -122,14 +122,17 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 2500, ma
 
     It learns from the whole texts of some of them, chosen by hash: about
     `max_documents` at most, and fewer where their texts would have more than
-    about `max_bytes`.  Rows without a key or label are left out.  Without any, the network stays untrained.
+    about `max_bytes`, but at least one.  Rows without a key or label are left out.  Without any, the network stays untrained.
     """
     usable = labels.select(F.col("doc_id").alias("labelled"), F.col("quality").cast("double").alias("label")).dropna()
     usable = usable.where(~held_out(F.col("labelled"))).groupBy("labelled").agg(F.max("label").alias("label"))
     sizes = documents.select("doc_id", F.octet_length(F.col("text").cast("string")).alias("size"))
-    count, size = sizes.join(usable, F.col("doc_id") == F.col("labelled")).agg(F.count("*"), F.sum("size")).first()
+    # Fine enough for a few thousand of any number of documents.
+    place, places = F.pmod(F.xxhash64("labelled"), F.lit(1 << 53)), 1 << 53
+    known = sizes.join(usable, F.col("doc_id") == F.col("labelled"))
+    count, size, lowest = known.agg(F.count("*"), F.sum("size"), F.min(place)).first()
     share = min(1.0, max_documents / max(1, count), max_bytes / max(1, size or 0))
-    sample = usable.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < round(1_000_000 * share))
+    sample = usable.where(place <= max(int(places * share), lowest or 0))
 
     def cut(batches):
         for batch in batches:
