@@ -183,24 +183,35 @@ def connected(sketches: np.ndarray, apart: int, at_once: int = 2_000_000) -> Ite
             found, left = np.concatenate([found, left[hit]]), left[~hit]
 
 
-def candidates(group: np.ndarray, node: np.ndarray, sketches: np.ndarray, apart: int, few: int = 16) -> np.ndarray:
-    """Distinct pairs of nodes that share a group and whose sketches differ in `apart` bits at most, enough to connect all such pairs."""
-    order = np.lexsort((node, group))
-    group, node, sketches = group[order], node[order], sketches[order]
-    again = np.concatenate([[False], (group[1:] == group[:-1]) & (node[1:] == node[:-1])]) if len(group) else np.zeros(0, bool)
-    group, node, sketches = group[~again], node[~again], sketches[~again]
+def candidates(group: np.ndarray, member: np.ndarray, node: np.ndarray, sketches: np.ndarray, apart: int, few: int = 16) -> np.ndarray:
+    """Distinct pairs of nodes that share a group and whose sketches differ in `apart` bits at most, enough to connect all such pairs.
+
+    Groups and members are 32-bit numbers; a member is a place in `node` and `sketches`.
+    """
+    # Both in one number, so that sorting millions of entries needs no further copies.
+    entry = (group.astype(np.uint64) << np.uint64(32)) | member.astype(np.uint64)
+    entry.sort()
+    new = np.ones(len(entry), bool)
+    new[1:] = entry[1:] != entry[:-1]
+    entry = entry[new]
+    same = (entry[1:] ^ entry[:-1]) < np.uint64(1 << 32)
+    shared = np.zeros(len(entry), bool)
+    shared[1:] |= same
+    shared[:-1] |= same
+    entry = entry[shared]
+    group, member = entry >> np.uint64(32), (entry & np.uint64(2**32 - 1)).astype(np.int64)
     begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, np.int64)
     size = np.diff(np.append(begins, len(group)))
     out = [np.zeros((0, 2), np.int64)]
     small = np.repeat(size <= few, size)
-    g, v, s = group[small], node[small], sketches[small]
+    g, m = group[small], member[small]
     for k in range(1, few):
         same = np.flatnonzero(g[k:] == g[:-k])
-        same = same[bits_between(s[same], s[same + k]) <= apart]
-        out.append(np.stack([v[same], v[same + k]], axis=1))
+        same = same[bits_between(sketches[m[same]], sketches[m[same + k]]) <= apart]
+        out.append(np.stack([node[m[same]], node[m[same + k]]], axis=1))
     for begin, n in zip(begins[size > few], size[size > few], strict=True):
-        own = node[begin:begin + n]
-        out += [np.stack([own[a], own[b]], axis=1) for a, b in connected(sketches[begin:begin + n], apart)]
+        own = member[begin:begin + n]
+        out += [np.stack([node[own[a]], node[own[b]]], axis=1) for a, b in connected(sketches[own], apart)]
     return np.unique(np.concatenate(out), axis=0)
 
 
@@ -286,8 +297,10 @@ def near_equal_groups(
 
     def tie(bucket: pa.Table) -> pa.Table:
         column = lambda c, t: np.frombuffer(b"".join(bucket.column(c).to_pylist()), t)
-        n = column("signatures", "<u4")
-        pairs = candidates(column("halves", "<u4"), np.repeat(column("node", "<i8"), n), np.repeat(column("sketch", "<u8").reshape(-1, SKETCH_BITS // 64), n, axis=0), apart)
+        # Copies of a set come from several tasks.
+        node, first, place = np.unique(column("node", "<i8"), return_index=True, return_inverse=True)
+        member = np.repeat(place.astype(np.uint32), column("signatures", "<u4"))
+        pairs = candidates(column("halves", "<u4"), member, node, column("sketch", "<u8").reshape(-1, SKETCH_BITS // 64)[first], apart)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     measured = saved(spark, rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), folder, "sets")
