@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -99,3 +100,15 @@ def test_report(spark, sf0001):
 
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_telling_many_senders_takes_time_in_proportion_to_their_names():
+    rng = np.random.default_rng(5)
+    sent = [rng.integers(0, 1 << 32, 500, np.uint32) for _ in range(4000)]
+    sent.append(sent[0][::-1].copy())
+    names, where, count = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+    began = time.process_time()
+    told = repeats.told_names(sent, where, names, count > 1)
+    assert time.process_time() - began < 10
+    assert told[0] == told[-1] == np.unique(sent[0]).tobytes()
+    assert told[1] == names[np.isin(names, sent[1]) & (count > 1)].tobytes()

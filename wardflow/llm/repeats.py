@@ -167,6 +167,12 @@ def earliest(text: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
     return least[leader]
 
 
+def told_names(sent: list[np.ndarray], where: np.ndarray, names: np.ndarray, which: np.ndarray) -> list[bytes]:
+    """For each sender, those of its names that `which` marks; `where` holds the places in `names` of all that was sent."""
+    parts = np.split(where, np.cumsum([len(x) for x in sent])[:-1])
+    return [names[np.unique(p[which[p]])].tobytes() for p in parts]
+
+
 def packed(x: np.ndarray) -> bytes:
     return pa.compress(x.tobytes(), codec="zstd", asbytes=True) if len(x) else b""
 
@@ -221,22 +227,23 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         to = (names % spread_out).astype(np.int64)
         order = np.lexsort((shared, to))
         to, names, shared = to[order], names[order], shared[order]
-        further = lambda t: again[slice(*np.searchsorted(again % spread_out, np.array([t, t + 1], np.uint64)))]
         rows = [(int(to[a]), names[a:b], shared[a:b]) for a, b in runs(to)]
+        # Every name sent again was sent before, so the buckets of `again` are among those of the rows.
+        edges = np.searchsorted((again % spread_out).astype(np.int64), np.array([r[0] for r in rows] + [groups * BUCKETS_PER_GROUP]))
         source = table.column("to")[0].as_py()
         short = lambda x: (x >> np.uint64(32)).astype("<u4").tobytes()
         return pa.table({"to": pa.array([r[0] for r in rows], pa.int64()), "source": pa.array([source] * len(rows), pa.int64()),
                          # Shared names are sent twice, so that they count as repeated.
                          "names": pa.array([short(np.concatenate([n, n[s]])) for _, n, s in rows], pa.binary()),
-                         "many": pa.array([short(further(r[0])) for r in rows], pa.binary())})
+                         "many": pa.array([short(again[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
 
     def repeat(table: pa.Table) -> pa.Table:
         """Tells every group which of its names occur in several documents, and apart from them those in too many segments."""
         sent = [np.frombuffer(x, "<u4") for x in table.column("names").to_pylist()]
-        names, count = np.unique(np.concatenate(sent), return_counts=True)
+        names, where, count = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
         more = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("many").to_pylist()])
         segments = count + np.bincount(np.searchsorted(names, more), minlength=len(names))
-        told = lambda which: pa.array([np.unique(x[np.isin(x, names[which])]).tobytes() for x in sent], pa.binary())
+        told = lambda which: pa.array(told_names(sent, where, names, which), pa.binary())
         hot = (count > 1) & (segments > HOT_SEGMENTS)
         return pa.table({"to": table.column("source"), "source": table.column("to"), "names": told((count > 1) & ~hot), "many": told(hot)})
 
