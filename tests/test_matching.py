@@ -1,6 +1,7 @@
 """Entity resolution against exact references: brute-force edit distance and recursive reachability."""
 
 import itertools
+import random
 
 import pytest
 
@@ -53,6 +54,22 @@ def test_near_duplicates_small(spark):
     assert got == expected
 
 
+def test_near_duplicates_of_every_length(spark):
+    # Made-up names of few letters, so that edits at all places and lengths occur.
+    rng = random.Random(3)
+    rows = [(f"P{i}", f"d{i % 3}", "".join(rng.choice("ab é") for _ in range(rng.randrange(13)))) for i in range(600)]
+    found = near_duplicates(spark.createDataFrame(rows, "patient_id string, dob string, name string"), "patient_id", "dob", "name")
+    got = {(r.patient_id_a, r.patient_id_b): r.distance for r in found.collect()}
+    assert got == brute_force_pairs(rows)
+
+
+def test_near_duplicates_do_not_broadcast_what_names_expand_to(spark):
+    people = spark.createDataFrame([("P1", "d1", "ana lee")], "patient_id string, dob string, name string")
+    plan = near_duplicates(people, "patient_id", "dob", "name")._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_mark" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_near_duplicate_patients_match_brute_force(spark, request, folder):
     sf001 = request.getfixturevalue(folder)
