@@ -7,6 +7,8 @@ import pytest
 
 from tests.compare import assert_same, duck_rows
 from wardflow.jobs import matching
+from wardflow.llm import graph
+from wardflow.operators import matching as matching_operators
 from wardflow.operators.matching import clusters, deletion_variants, near_duplicates
 from wardflow.jobs.reference_sql import WITH_ANALYTICS
 from pyspark.sql import functions as F
@@ -96,5 +98,17 @@ def test_clusters_follow_chains(spark):
                    "P5": ("P5", 3), "P6": ("P5", 3), "P7": ("P5", 3)}
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    # Made-up ids in one chain of shared keys, and ids that share none.
+    size, jobs = 60, []
+    edges = spark.range(size).selectExpr("format_string('P%03d', id) patient_id", "explode(array(id, id + 1)) key").union(
+        spark.range(50).selectExpr("format_string('Q%03d', id)", "id + 1000"))
+    written = matching_operators.saved
+    monkeypatch.setattr(graph, "saved", lambda *given: jobs.append(given[-1]) or written(*given))
+    got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in clusters(edges, edges, "patient_id", "key").collect()}
+    assert got == {f"P{i:03}": ("P000", size) for i in range(size)} | {f"Q{i:03}": (f"Q{i:03}", 1) for i in range(50)}
+    assert len(jobs) < 40
+
+
 def test_identity_clusters_match_reference(spark, sf001):
     assert_same(matching.patient_identity_clusters(spark, sf001), matching.PATIENT_IDENTITY_CLUSTERS_SQL, sf001)

@@ -9,12 +9,10 @@ on what is left of them after deleting up to ``k`` characters.  Both are built
 with array functions inside the JVM.
 
 Clusters are the connected components of the graph linking ids to the keys
-they carry, found by min-label propagation: each round every key takes the
-least label of its ids and every id the least label of its keys.  Each round
-is two grouped ``min`` aggregations (partially aggregated, so a key shared
-by millions of ids is cheap) and two joins; labels are checkpointed every
-round so the lineage stays short, and rounds continue until no label
-changes.
+they carry.  A key that only one id carries links nothing and is left out
+first; each other key links its ids to the least of them.  These links are
+then contracted in rounds whose number grows with the logarithm of the longest
+chain, and only linked ids take part.
 """
 
 from __future__ import annotations
@@ -22,6 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.graph import components
+from wardflow.llm.tables import saved
+from wardflow.session import work_dir
+
 
 def _drop_one(s: Column) -> Column:
     """All strings obtained from ``s`` by deleting one character."""
@@ -90,19 +92,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str, key: str
 
     ``edges`` holds (node, key) pairs; ``nodes`` every node, linked or not.
     """
-    links = edges.where(F.col(node).isNotNull() & F.col(key).isNotNull()).select(node, key).distinct().checkpoint()
-    labels = nodes.where(F.col(node).isNotNull()).select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    while True:
-        key_label = links.join(labels, node, "inner").groupBy(key).agg(F.min("label").alias("_kl"))
-        offered = links.join(key_label, key, "inner").groupBy(node).agg(F.min("_kl").alias("_offer"))
-        updated = labels.join(offered, node, "left").select(
-            node, F.least("label", F.coalesce("_offer", "label")).alias("label"), (
-                F.coalesce(F.col("_offer") < F.col("label"), F.lit(False))).alias("_changed"))
-        updated = updated.checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+    spark = edges.sparkSession
+    folder = work_dir(spark, "clusters")
+    links = edges.where(F.col(node).isNotNull() & F.col(key).isNotNull()).select(F.col(node).alias("a"), F.col(key).alias("_key"))
+    shared = links.groupBy("_key").agg(F.min("a").alias("b"), F.max("a").alias("_last")).where("b < _last").select("_key", "b")
+    linked = components(spark, links.join(shared, "_key").select("a", "b"), folder)
+    ids = nodes.where(F.col(node).isNotNull()).select(node).distinct()
+    labels = ids.join(linked.withColumnRenamed("node", node), node, "left")
+    return saved(spark, labels.select(node, F.coalesce("component", node).alias("label")), folder, "labels")
 
 
 def clusters(edges: DataFrame, nodes: DataFrame, node: str, key: str) -> DataFrame:
