@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from wardflow.operators.versions import current_state, drop_resent_copies, merge_current_state
+from wardflow.operators.versions import current_state, drop_resent_copies, merge_current_state, repeats_of_earlier
 
 T0 = dt.datetime(2024, 1, 1)
 SCHEMA = "patient_id string, email string, landed_at timestamp, src_file string, src_line bigint"
@@ -43,3 +43,16 @@ def test_resent_copies_keep_first_arrival(spark):
     got = sorted((tuple(r) for r in drop_resent_copies(df, ["appointment_id", "status"]).collect()), key=str)
     assert got == sorted([("A1", "x", T0, "orig", 5), ("A1", "y", T0 + dt.timedelta(days=4), "fix", 2),
                           (None, None, T0, "m", 3)], key=str)
+
+
+def test_repeats_tell_nulls_apart_and_shuffle_once(spark):
+    # Invented rows for the test: the same values, but in other columns, are not the same content.
+    later = T0 + dt.timedelta(days=1)
+    rows = [("A1", "x", None, T0), ("A1", None, "x", later), ("A1", "x", None, later), (None, "y", None, T0), (None, "y", None, later),
+            (None, None, "y", later), ("A2", "x", None, later)]
+    told = repeats_of_earlier(spark.createDataFrame(rows, "id string, a string, b string, landed_at timestamp"), ["id", "a", "b"], "id")
+    got = {(r.id, r.a, r.b, r.landed_at): (r.repeated, r.known) for r in told.collect()}
+    assert got == {rows[0]: (False, False), rows[1]: (False, True), rows[2]: (True, True), rows[3]: (False, False),
+                   rows[4]: (True, False), rows[5]: (False, False), rows[6]: (False, False)}
+    plan = told.select("repeated", "known")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -115,8 +115,10 @@ def resend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     for entity in (*ENTITIES, "payment_history"):
         rows = spark.read.parquet(f"{data_dir.rstrip('/')}/{entity}.parquet")
         content = [c for c in rows.columns if c not in LOAD_COLUMNS]
-        told = versions.repeats_of_earlier(rows, content, content[0])
-        resent = told.where(F.substring_index("src_file", "/", -1).startswith("resend_"))
+        # Other rows are compared too, but need no file name for it.
+        again = F.substring_index("src_file", "/", -1).startswith("resend_")
+        told = versions.repeats_of_earlier(rows.withColumn("src_file", F.when(again, F.col("src_file"))), content, content[0])
+        resent = told.where(F.col("src_file").isNotNull())
         changed = F.col("known") & ~F.col("repeated")
         parts.append(resent.groupBy(F.lit(entity).alias("entity"), "src_file").agg(
             F.count("*").alias("rows"), F.count_if("repeated").alias("repeated"), F.count_if(changed).alias("changed"),

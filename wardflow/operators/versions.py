@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.sequences import lag_by_key
@@ -115,18 +115,17 @@ def version_on_day(rows: DataFrame, history: DataFrame, key: str, date: str, att
 def repeats_of_earlier(rows: DataFrame, content: Sequence[str], key: str) -> DataFrame:
     """Adds ``repeated`` (an earlier arrival has the same content) and ``known`` (one has the same non-null key).
 
-    Only the first arrival of each content and key is looked up, so a row that
-    was sent very often is aggregated before it is joined.
+    Contents, which include the key, are compared by 64-bit hashes of the key
+    and of all their values.  So one shuffle by key serves both questions, and
+    it moves no values but those that the caller goes on to read.
     """
-    first = rows.groupBy(*[F.col(c).alias(f"_c_{c}") for c in content]).agg(F.min("landed_at").alias("_content_at"))
-    same = None
-    for c in content:
-        test = F.col(c).eqNullSafe(F.col(f"_c_{c}"))
-        same = test if same is None else same & test
-    ids = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_id")).agg(F.min("landed_at").alias("_id_at"))
-    joined = rows.join(first, same).join(ids, F.col(key) == F.col("_id"), "left")
-    return joined.select(*rows.columns, (F.col("_content_at") < F.col("landed_at")).alias("repeated"),
-                         F.coalesce(F.col("_id_at") < F.col("landed_at"), F.lit(False)).alias("known"))
+    # A hash passes over nulls, so it is told where they are.
+    content_hash = F.xxhash64(*[x for c in content for x in (F.col(c), F.col(c).isNull())])
+    # Rows without a key have only their content in common.
+    hashed = rows.withColumn("_content", content_hash).withColumn("_key", F.when(F.col(key).isNull(), F.col("_content")).otherwise(F.xxhash64(key)))
+    first = lambda *by: F.min("landed_at").over(Window.partitionBy(*by)) < F.col("landed_at")
+    told = hashed.withColumn("known", F.col(key).isNotNull() & first("_key")).withColumn("repeated", first("_key", "_content"))
+    return told.select(*rows.columns, "repeated", "known")
 
 
 def drop_resent_copies(df: DataFrame, content: Sequence[str]) -> DataFrame:
