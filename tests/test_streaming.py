@@ -74,6 +74,21 @@ def test_malformed_lines_fail_with_the_file_name(spark, home, line):
         landing_scan(spark, home.root, "billing").count()
 
 
+def test_an_open_quote_in_the_header_fails(spark, home):
+    write(home.root, "landing/billing/head.csv", '"a,b,c,d,e,f,g\n"1","2","3","4","5","6","7"\n')
+    with pytest.raises(Exception, match="head.csv"):
+        landing_scan(spark, home.root, "billing").count()
+
+
+def test_lines_of_one_file_are_dealt_over_tasks(spark, home):
+    # Invented bills, all in one file.
+    write(home.root, "landing/billing/large.csv", HEADER + "".join(f'"B{i}","P","T","","1","cash","Paid"\n' for i in range(1000)))
+    rows = landing_scan(spark, home.root, "billing").select("bill_id", "src_line", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.src_line, r.bill_id) for r in rows) == [(i + 2, f"B{i}") for i in range(1000)]
+    shares = [sum(r.task == task for r in rows) for task in {r.task for r in rows}]
+    assert len(shares) > 1 and max(shares) < 500
+
+
 def test_each_path_loads_once(spark, home):
     write(home.root, "landing/billing/2024-02-01/day1.csv", DAY1, 1706745600)
     ingest.bulk_load(spark, home, "billing")
