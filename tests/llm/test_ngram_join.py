@@ -97,3 +97,20 @@ def test_sketches_of_similar_sets_agree():
             cut = rng.integers(0, 1 + 15 * n // 100)
             a, b = union[cut:], union[:n - (15 * n // 100 - cut)]
             assert ngram_join.bits_between(ngram_join.sketch(a), ngram_join.sketch(b))[0] <= ngram_join.bits_apart(85)
+
+
+def test_ties_of_a_group_grow_with_its_members():
+    member, same = np.arange(16, dtype=np.uint32), np.zeros((16, 2), np.uint64)
+    ties = ngram_join.candidates(np.zeros(16, np.uint32), member, np.arange(16) * 3 - 20, same, 0)
+    assert sorted(ties.tolist()) == [[i * 3 - 20, -20] for i in range(1, 16)]
+
+
+def test_ties_lead_to_the_smallest_node():
+    rng = np.random.default_rng(3)
+    for n in [0, 1, 5, 40, 400]:
+        pairs = rng.integers(-300, 300, (n, 2)) * 2**40
+        least = {int(x): int(x) for x in pairs.flat}
+        for _ in range(len(least)):
+            for a, b in pairs.tolist():
+                least[a] = least[b] = min(least[a], least[b])
+        assert dict(ngram_join.spanning(pairs).tolist()) == {a: b for a, b in least.items() if a != b}

@@ -25,7 +25,8 @@ from wardflow.llm.graph import components
 from wardflow.llm.tables import parts_for, read_table, saved, slices
 from wardflow.session import work_dir
 
-SLICE_BYTES = 1 << 20
+# Texts that are hashed at once, and those whose signatures are packed together; a task holds many numbers for each byte.
+SLICE_BYTES, SIGNED_BYTES = 1 << 18, 1 << 21
 BUCKET_TEXT_BYTES = 24 << 20
 # Sets of a block, and n-grams in all of them.
 BLOCK_SETS, BLOCK_NGRAMS = 1024, 1_000_000
@@ -184,7 +185,7 @@ def connected(sketches: np.ndarray, apart: int, at_once: int = 2_000_000) -> Ite
 
 
 def candidates(group: np.ndarray, member: np.ndarray, node: np.ndarray, sketches: np.ndarray, apart: int, few: int = 16) -> np.ndarray:
-    """Distinct pairs of nodes that share a group and whose sketches differ in `apart` bits at most, enough to connect all such pairs.
+    """Ties that connect all nodes which share a group and whose sketches differ in `apart` bits at most, directly or through others.
 
     Groups and members are 32-bit numbers; a member is a place in `node` and `sketches`.
     """
@@ -212,7 +213,23 @@ def candidates(group: np.ndarray, member: np.ndarray, node: np.ndarray, sketches
     for begin, n in zip(begins[size > few], size[size > few], strict=True):
         own = member[begin:begin + n]
         out += [np.stack([node[own[a]], node[own[b]]], axis=1) for a, b in connected(sketches[own], apart)]
-    return np.unique(np.concatenate(out), axis=0)
+    return spanning(np.concatenate(out))
+
+
+def spanning(pairs: np.ndarray) -> np.ndarray:
+    """One tie from each node to the smallest one that pairs lead to, so a group of n nodes has n - 1."""
+    node, place = np.unique(pairs, return_inverse=True)
+    a, b = place.reshape(-1, 2).T
+    label = np.arange(len(node))
+    while (label[a] != label[b]).any():
+        least = np.minimum(label[a], label[b])
+        # What a node was tied to before follows it.
+        for end in (label[a], label[b]):
+            np.minimum.at(label, end, least)
+        while (label[label] != label).any():
+            label = label[label]
+    other = np.flatnonzero(label != np.arange(len(node)))
+    return np.stack([node[other], node[label[other]]], axis=1)
 
 
 def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -277,7 +294,7 @@ def near_equal_groups(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, parts = Ngrams(n), Parts(percent)
-        for batch in slices(batches, "text", 8 * SLICE_BYTES):
+        for batch in slices(batches, "text", SIGNED_BYTES):
             sets = {set_id(s): s for part in slices([batch], "text", SLICE_BYTES) for s in grams.sets(part.column("text")) if len(s)}
             if sets:
                 signed = [parts.signatures(s) for s in sets.values()]
