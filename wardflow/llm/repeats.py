@@ -32,7 +32,7 @@ from wardflow.llm.tables import parts_for, read_table
 GROUP_TEXT_BYTES = 8 << 20
 # Buckets in which windows meet by name, for each group of texts; indexing takes more memory than reading.
 BUCKETS_PER_GROUP = 2
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 # Different segments with one name that may meet in one index.
 HOT_SEGMENTS = 1 << 15
 # Length of the strings whose hashes name a window.
