@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("patients", "doctors", "appointments", "treatments", "billing", "payment_history")
+TABLES = ("patients", "doctors", "appointments", "treatments", "billing", "payment_history", "documents")
 
 
 def _norm(v):
