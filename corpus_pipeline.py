@@ -52,8 +52,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes long passages out of a document that an earlier one holds; every document stays."""
     rows = numbered(spark, docs, work_dir(spark, "passages"))
-    cleaned = repeats.remove_repeats(rows, key=NUMBER).withColumn("text", repeats.as_text("kept"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    # Decoding the text in a step of its own would keep a second Python worker busy in every task.
+    cleaned = repeats.remove_repeats(rows, key=NUMBER, decoded=True)
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return cleaned.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 

@@ -56,3 +56,12 @@ def test_stages_take_clashing_columns_and_empty_tables(spark, sf001):
             assert got.where("copy <> 'x' OR key <> 'x'").count() == 0
         if name != "quality":
             assert stage(spark, docs.limit(0), sf001).count() == 0
+
+
+def test_texts_are_cut_and_decoded_in_one_python_step(spark):
+    # Made-up texts: the passage begins with the second byte of a letter, whose first byte stays and is left out.
+    passage = "".join(f"{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, "\u00e9" + passage), (2, "b\u0129" + passage), (3, None)], "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert sorted((r["doc_id"], r["text"]) for r in cut.collect()) == [(1, "\u00e9" + passage), (2, "b"), (3, "")]
+    assert "ArrowEvalPython" not in cut._jdf.queryExecution().toString()

@@ -181,9 +181,11 @@ def unpacked(data: bytes, dtype: str, n: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, n * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype) if n else np.zeros(0, dtype)
 
 
-def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
+def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, decoded: bool = False) -> DataFrame:
     """Columns doc_id, n_bytes, spans (removed byte ranges), kept (the bytes that stay) and row (the input row).
 
+    If `decoded`, kept is text, without the parts of characters that were cut through.
+
     A byte is removed if a string of `length` bytes that covers it also begins
     in a document with a smaller key; strings are judged on the input texts.
     A null text counts as empty.  Rows with the same key don't remove each
@@ -397,12 +399,13 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             out.append(([{"begin": int(x), "end": int(y)} for x, y in edges], data[a:b][~gone[a:b]].tobytes() if len(edges) else data[a:b].tobytes()))
         span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
         return pa.table({"doc_id": table.column("doc_id"), "n_bytes": pa.array(np.diff(offsets)), "spans": pa.array([s for s, _ in out], span),
-                         "kept": pa.array([k for _, k in out], pa.binary()), "row": table.column("row")})
+                         "kept": pa.array([k.decode(errors="ignore") for _, k in out], pa.string()) if decoded else pa.array([k for _, k in out], pa.binary()),
+                         "row": table.column("row")})
 
     result = StructType([
         StructField("doc_id", LongType()), StructField("n_bytes", LongType()),
         StructField("spans", ArrayType(StructType([StructField("begin", LongType()), StructField("end", LongType())]))),
-        StructField("kept", BinaryType()), texts.schema["row"]])
+        StructField("kept", StringType() if decoded else BinaryType()), texts.schema["row"]])
     # All three passes over the texts share one shuffle of them.
     grouped = texts.groupBy("to")
     told = grouped.applyInArrow(name, NAMES).groupBy("to").applyInArrow(repeat, NAMES)
@@ -416,9 +419,3 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda s, x: s + x["end"] - x["begin"])
     return cleaned.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
-
-
-@F.arrow_udf(StringType())
-def as_text(kept: pa.Array) -> pa.Array:
-    """Text of the bytes that stay; parts of a character that was cut through are left out."""
-    return pa.array([None if x is None else x.decode(errors="ignore") for x in kept.to_pylist()], pa.string())
